@@ -131,7 +131,8 @@ def natural_key_warehouse(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
         dims[name] = rows.withColumn(dim.key, F.col(dim.natural_key))
     rows = build_fact_rows(silver["orders"], silver["order_items"], silver["payments"], silver["reviews"])
     keys = {key: F.col(natural) for _, key, natural in FACT_KEYS}
-    dims["fact_sales"] = rows.withColumns(keys)
+    columns = [f.name for f in FACT_SALES.fields if f.name != "order_item_sk"]
+    dims["fact_sales"] = rows.withColumns(keys).select(*columns)
     return dims
 
 
