@@ -247,25 +247,38 @@ def _ensure_valid(candidates: dict[str, DataFrame], loaded: dict[str, DataFrame]
         raise ConstraintViolation(violations)
 
 
+def dimension_batch(candidates: DataFrame, loaded: DataFrame, dimension_name: str) -> DataFrame:
+    """New rows for one dimension: unseen natural keys, keyed after the current maximum.
+
+    A candidate whose natural key is already loaded is ignored even if its
+    attributes changed.  New keys are ``max(existing key, 0) + rank`` of the
+    natural key among the new ones.
+    """
+    dim = DIMENSIONS[dimension_name]
+    new_rows = anti_join_new_rows(candidates, loaded, [dim.natural_key])
+    return key_dimension(new_rows, dimension_name, start_after=_max_key(loaded, dim.key))
+
+
+def load_dimension(spark: SparkSession, dimension_name: str, candidates: DataFrame, root: str) -> int:
+    """Insert one dimension's unseen natural keys after validating them; returns rows added."""
+    path = table_path(root, dimension_name)
+    loaded = spark.read.parquet(path)
+    batch = dimension_batch(candidates, loaded, dimension_name)
+    _ensure_valid({dimension_name: batch}, {dimension_name: loaded})
+    return write_counted(batch, path, "append")
+
+
 def load_dimensions(spark: SparkSession, silver: dict[str, DataFrame], root: str) -> dict[str, int]:
     """Insert unseen natural keys of the four dimensions; never change loaded rows.
 
-    New rows get keys ``max(existing key, 0) + rank`` of their natural key
-    among the new ones.  Candidates are validated (together with the loaded
-    rows) before anything is appended.  Returns the rows added per dimension.
+    All four batches are validated together with the loaded rows before any
+    is appended.  Returns the rows added per dimension.
     """
     loaded = read_warehouse(spark, root)
     candidates = dimension_candidates(silver)
-    batches: dict[str, DataFrame] = {}
-    for name, rows in candidates.items():
-        dim = DIMENSIONS[name]
-        new_rows = anti_join_new_rows(rows, loaded[name], [dim.natural_key])
-        batches[name] = key_dimension(new_rows, name, start_after=_max_key(loaded[name], dim.key))
+    batches = {name: dimension_batch(rows, loaded[name], name) for name, rows in candidates.items()}
     _ensure_valid(batches, {name: loaded[name] for name in DIMENSIONS})
-    added = {}
-    for name, batch in batches.items():
-        added[name] = write_counted(batch, table_path(root, name), "append")
-    return added
+    return {name: write_counted(batch, table_path(root, name), "append") for name, batch in batches.items()}
 
 
 def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str, mode: str = NEW_ORDERS) -> int:
