@@ -8,7 +8,7 @@ handled.
 
 from vendora.operators.aggregates import count_distinct, grouped_sum_count, top_k
 from vendora.operators.dedup import dedup_by_key, dedup_rows, first_row_order
-from vendora.operators.joins import broadcast_if_small, lookup_translate, star_join
+from vendora.operators.joins import lookup_translate, star_join
 from vendora.operators.keys import (
     align_to_target,
     anti_join_new_rows,
@@ -24,7 +24,6 @@ __all__ = [
     "append_rows",
     "approx_median",
     "assign_surrogate_keys",
-    "broadcast_if_small",
     "cast_doubles",
     "count_distinct",
     "dedup_by_key",

@@ -1,4 +1,10 @@
-"""Lookups and star joins."""
+"""Lookups and star joins.
+
+Join strategies are left to Spark.  With adaptive execution a join side
+whose measured size is under the broadcast threshold is broadcast at run
+time; larger sides are shuffle-joined, and skewed join keys are split into
+several tasks.  No side is broadcast without such a size check.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +13,6 @@ from pyspark.sql import functions as F
 
 from vendora.functions._columns import quote_name
 
-# Largest lookup (in rows) that is shipped whole to every task.  Beyond it
-# the join falls back to a shuffle join, where adaptive execution splits
-# skewed keys.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so Spark plans a shuffle join for it.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def lookup_translate(
     df: DataFrame,
     column: str,
@@ -36,8 +26,11 @@ def lookup_translate(
     Matching is exact (case, spaces and accents matter).  A row whose value
     has no lookup entry, or is NULL, gets NULL; a value listed twice in the
     lookup yields the row twice.  The translated value becomes the last
-    column, named ``output`` (default: ``column``).  The lookup is broadcast
-    when its size is proven small.
+    column, named ``output`` (default: ``column``).
+
+    No broadcast is forced: Spark broadcasts the lookup when its measured
+    size is under the broadcast threshold (statically from file sizes, or at
+    run time by adaptive execution) and shuffle-joins it otherwise.
     """
     output = output or column
     pairs = lookup.select(
@@ -45,7 +38,7 @@ def lookup_translate(
         F.col(quote_name(lookup_value)).alias("_lookup_value"),
     )
     joined = df.join(
-        broadcast_if_small(pairs),
+        pairs,
         F.col(quote_name(column)) == F.col("_lookup_key"),
         "left",
     )
@@ -56,8 +49,9 @@ def lookup_translate(
 def star_join(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Inner join of fact rows to a dimension on its surrogate key.
 
-    Facts with a NULL key drop out.  A dimension of proven small size is
-    broadcast; a larger one is shuffle-joined, and adaptive execution splits a
-    fact key that holds an outsized share of the rows.
+    Facts with a NULL key drop out.  Adaptive execution broadcasts a
+    dimension whose measured size is small; a larger one is shuffle-joined,
+    and a fact key holding an outsized share of the rows is split over
+    several tasks.
     """
-    return fact.join(broadcast_if_small(dimension), key, "inner")
+    return fact.join(dimension, key, "inner")

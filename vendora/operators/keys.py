@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,7 @@ def assign_surrogate_keys(
     df: DataFrame,
     order_by: Iterable[str],
     key: str,
-    start_after: int | Column = 0,
+    start_after: int = 0,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Number rows ``start_after + 1, + 2, ...`` in ascending ``order_by`` order.
@@ -36,9 +36,10 @@ def assign_surrogate_keys(
     consecutive keys.  The numbering is distributed: rows are range-partitioned
     on ``order_by`` (Spark samples the boundaries), sorted inside each
     partition and given their position; the positions are stored once on
-    shared storage so a rerun task cannot renumber them; then each partition's
-    offset (the row count of the partitions before it) is added.  Only the
-    per-partition counts - one row per partition - are broadcast.  ``key``
+    shared storage, so a rerun task cannot renumber them.  Then the row count
+    of each partition - one number per partition, however large the table -
+    is brought to the driver, and each row's key is its partition's offset
+    plus its position, a plain projection over the stored rows.  ``key``
     becomes the first column.
     """
     order_by = list(order_by)
@@ -52,13 +53,22 @@ def assign_surrogate_keys(
         "surrogate-keys",
     )
     partition = F.shiftright("_row_id", _PARTITION_SHIFT)
-    sizes = positioned.groupBy(partition.alias("_partition")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_partition", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    start = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    numbered = positioned.join(F.broadcast(offsets), partition == F.col("_partition"))
-    key_value = (start + F.col("_offset") + F.col("_row_id").bitwiseAND(F.lit(_POSITION_MASK)) + 1).cast("bigint")
-    return numbered.select(key_value.alias(key), *[quote_name(c) for c in df.columns])
+    sizes = positioned.groupBy(partition.alias("_partition")).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    rows_in = {row["_partition"]: row["_rows"] for row in sizes}
+    offsets, total = [], 0
+    for index in range(max(rows_in, default=-1) + 1):
+        offsets.append(total)
+        total += rows_in.get(index, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), (partition + 1).cast("int"))
+    position = F.col("_row_id").bitwiseAND(F.lit(_POSITION_MASK))
+    key_value = (F.lit(start_after) + offset + position + 1).cast("bigint")
+    return positioned.select(key_value.alias(key), *[quote_name(c) for c in df.columns])
+
+
+def max_key(table: DataFrame, key: str) -> int:
+    """The table's largest key, 0 when the table is empty."""
+    value = table.agg(F.max(key)).first()[0]
+    return int(value) if value is not None else 0
 
 
 def anti_join_new_rows(batch: DataFrame, target: DataFrame, keys: Iterable[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendora.concurrency import run_together
 from vendora.plans import cleaning, reports, warehouse
 from vendora.plans.schema import RAW_SCHEMAS
 from vendora.sources.audit import WrittenTable, load_audit
@@ -60,14 +61,17 @@ def build_silver_tables(
 
     ``tables`` limits the run to some silver tables (default: all seven).
     The translation lookup is read by the product cleaner but not written.
+    The tables are written by concurrent jobs.
     """
     chosen = list(tables) if tables is not None else list(cleaning.SILVER_TABLES)
-    written = []
-    for name in chosen:
+
+    def clean_one(name: str) -> WrittenTable:
         cleaner, sources = cleaning.SILVER_TABLES[name]
         rows = write_silver(cleaner(*[bronze[s] for s in sources]), silver_root, name)
-        written.append(WrittenTable("silver", name, silver_path(silver_root, name), rows))
-    return written
+        return WrittenTable("silver", name, silver_path(silver_root, name), rows)
+
+    done = run_together({name: (lambda name=name: clean_one(name)) for name in chosen})
+    return [done[name] for name in chosen]
 
 
 def silver_counts(spark: SparkSession, written: list[WrittenTable]) -> DataFrame:

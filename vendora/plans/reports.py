@@ -9,8 +9,8 @@ grows with the data.  The fact is first reduced to one row per surrogate key
 (or per key and order), which Spark does with partial aggregation inside each
 partition, so a customer, product or seller holding a large share of the
 rows never reaches one task whole; the join then pairs one row per key on
-each side.  ``dim_date`` has one row per calendar day, so it is broadcast
-after a size check and joined without a shuffle.
+each side.  ``dim_date`` has one row per calendar day; adaptive execution
+measures it and broadcasts it, so the fact side is joined without a shuffle.
 
 By default revenue repeats an order's whole payment on each of its items,
 as the fact stores it; the ``*_orders_once`` variants count each order's
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from vendora.functions.money import SUM_TYPE, round_money
 from vendora.operators.aggregates import top_k
-from vendora.operators.joins import broadcast_if_small
 
 # Number of categories in the top-category reports.
 TOP_CATEGORIES = 10
@@ -57,7 +56,7 @@ def _order_payments(fact: DataFrame, key: str) -> DataFrame:
 
 
 def _by_calendar(warehouse: dict[str, DataFrame], parts: list[str], once: bool, with_orders: bool) -> DataFrame:
-    dates = broadcast_if_small(warehouse["dim_date"].select("date_key", *parts))
+    dates = warehouse["dim_date"].select("date_key", *parts)
     per_order = _order_payments(warehouse["fact_sales"], "date_key").join(dates, "date_key")
     measure = "order_payment" if once else "item_payments"
     aggregates = []
@@ -168,5 +167,5 @@ def review_score_by_seller(warehouse: dict[str, DataFrame]) -> DataFrame:
 def fact_with_seller(warehouse: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with their seller's id, city and state; rows without a seller key drop out."""
     sellers = warehouse["dim_seller"].select("seller_key", "seller_id", "seller_city", "seller_state")
-    joined = warehouse["fact_sales"].join(broadcast_if_small(sellers, 200_000), "seller_key", "inner")
+    joined = warehouse["fact_sales"].join(sellers, "seller_key", "inner")
     return joined.select("order_id", "price", "seller_id", "seller_city", "seller_state")

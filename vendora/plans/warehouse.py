@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.operators.joins import broadcast_if_small
-from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_surrogate_keys
+from vendora.concurrency import run_together
+from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_surrogate_keys, max_key
 from vendora.plans.dimensions import dimension_candidates
 from vendora.plans.facts import build_fact_rows
 from vendora.plans.schema import DIMENSIONS, FACT_KEYS, FACT_SALES, WAREHOUSE_TABLES
@@ -58,8 +58,11 @@ def create_star_schema(spark: SparkSession, root: str) -> None:
 
     Existing tables and their rows are left untouched.
     """
-    for table, schema in WAREHOUSE_TABLES.items():
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(table_path(root, table))
+    def create(table: str) -> None:
+        empty = spark.createDataFrame([], WAREHOUSE_TABLES[table])
+        empty.write.mode("ignore").parquet(table_path(root, table))
+
+    run_together({table: (lambda table=table: create(table)) for table in WAREHOUSE_TABLES})
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -67,7 +70,7 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {table: spark.read.parquet(table_path(root, table)) for table in WAREHOUSE_TABLES}
 
 
-def key_dimension(candidates: DataFrame, dimension_name: str, start_after: int | Column = 0) -> DataFrame:
+def key_dimension(candidates: DataFrame, dimension_name: str, start_after: int = 0) -> DataFrame:
     """Give dimension candidates surrogate keys after ``start_after``, ranked by natural key."""
     dim = DIMENSIONS[dimension_name]
     rows = align_to_target(candidates, dim.schema, exclude=[dim.key])
@@ -79,23 +82,19 @@ def resolve_surrogate_keys(fact_rows: DataFrame, dimensions: dict[str, DataFrame
     """Swap the four natural keys of fact rows for surrogate keys.
 
     Left joins: a NULL or unknown natural key gives a NULL key, and every
-    input row gives exactly one output row.  Dimensions of proven small size
-    are broadcast; larger ones are shuffle-joined, where adaptive execution
-    splits a key (such as a seller with a tenth of all items) that
-    overloads one task.
+    input row gives exactly one output row.  Adaptive execution broadcasts
+    a dimension whose measured size is small; larger ones are
+    shuffle-joined, and a key that overloads one task (such as a seller with
+    a tenth of all items) is split across several.
     """
     resolved = fact_rows
     for dimension_name, key, natural_key in FACT_KEYS:
         pairs = dimensions[dimension_name].select(natural_key, key)
-        resolved = resolved.join(broadcast_if_small(pairs, DIMENSION_BROADCAST_ROWS), natural_key, "left")
+        resolved = resolved.join(pairs, natural_key, "left")
     return resolved.select(*[f.name for f in FACT_SALES.fields if f.name != "order_item_sk"])
 
 
-# Dimension sizes (rows) up to which key resolution ships the dimension whole.
-DIMENSION_BROADCAST_ROWS = 200_000
-
-
-def number_fact_rows(resolved: DataFrame, start_after: int | Column = 0) -> DataFrame:
+def number_fact_rows(resolved: DataFrame, start_after: int = 0) -> DataFrame:
     """Give resolved fact rows contiguous ``order_item_sk`` values after ``start_after``."""
     keyed = assign_surrogate_keys(resolved, FACT_ORDER, "order_item_sk", start_after=start_after)
     return keyed.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SALES.fields])
@@ -136,11 +135,6 @@ def natural_key_warehouse(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return dims
 
 
-def _max_key(table: DataFrame, key: str) -> Column:
-    """Scalar subquery: the table's largest key, 0 when empty."""
-    return F.coalesce(table.agg(F.max(key)).scalar(), F.lit(0)).cast("bigint")
-
-
 def _rule_row(table: str, rule: str, column: str, count: Column) -> list[Column]:
     return [
         F.lit(table).alias("table_name"),
@@ -150,18 +144,15 @@ def _rule_row(table: str, rule: str, column: str, count: Column) -> list[Column]
     ]
 
 
-def _repeated_rows(rows: DataFrame, column: str) -> DataFrame:
-    """One row: how many rows share their non-NULL ``column`` value with another row.
-
-    Counted per value with partial aggregation, so a hot value does not
-    reach one task whole.
-    """
-    per_value = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("_count"))
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
 
 
 def _column_checks(table: str, rows: DataFrame, key: str) -> DataFrame | None:
-    """NULL and length violations of one table, computed in one scan."""
+    """NULL and length violations of one table, counted in one scan."""
     checks: list[tuple[str, str, Column]] = []
     if key in rows.columns:
         checks.append(("not_null", key, F.count_if(F.col(key).isNull())))
@@ -179,6 +170,62 @@ def _column_checks(table: str, rows: DataFrame, key: str) -> DataFrame | None:
     return counts.select(F.explode(F.array(*entries)).alias("_v")).select("_v.*")
 
 
+def _uniqueness_checks(after: dict[str, DataFrame]) -> DataFrame | None:
+    """Rows sharing a surrogate key (``primary_key``) or natural key (``unique``), all tables at once.
+
+    The checked values of every table are stacked into one long table and
+    counted per value with partial aggregation: one shuffle for all rules,
+    and a value repeated in a third of the rows is pre-counted inside each
+    partition.
+    """
+    stacked = []
+    for table, rows in after.items():
+        rules = []
+        key = DIMENSIONS[table].key if table in DIMENSIONS else "order_item_sk"
+        if key in rows.columns:
+            rules.append(("primary_key", key))
+        if table in DIMENSIONS:
+            rules.append(("unique", DIMENSIONS[table].natural_key))
+        for rule, column in rules:
+            stacked.append(
+                rows.select(
+                    F.lit(table).alias("table_name"),
+                    F.lit(rule).alias("rule"),
+                    F.lit(column).alias("column_name"),
+                    F.col(column).cast("string").alias("value"),
+                ).where(F.col("value").isNotNull())
+            )
+    if not stacked:
+        return None
+    per_value = _union_all(stacked).groupBy("table_name", "rule", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    repeated = per_value.where(F.col("_n") > 1)
+    return repeated.groupBy("table_name", "rule", "column_name").agg(F.sum("_n").cast("bigint").alias("violations"))
+
+
+def _foreign_key_checks(after: dict[str, DataFrame]) -> DataFrame | None:
+    """Fact rows whose non-NULL key is missing from its dimension, all four keys at once.
+
+    Fact keys are pre-counted per distinct value before the anti-join, so
+    the join sees one row per key value, however skewed the fact is.
+    """
+    fact = after.get("fact_sales")
+    pairs = [(name, key) for name, key, _ in FACT_KEYS if name in after and fact is not None]
+    if not pairs:
+        return None
+    used = _union_all(
+        [fact.select(F.lit(key).alias("column_name"), F.col(key).alias("value")) for _, key in pairs]
+    ).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    known = _union_all(
+        [after[name].select(F.lit(key).alias("column_name"), F.col(key).alias("value")) for name, key in pairs]
+    )
+    orphans = used.join(known, ["column_name", "value"], "left_anti")
+    return orphans.groupBy("column_name").agg(F.sum("_n").cast("bigint").alias("violations")).select(
+        F.lit("fact_sales").alias("table_name"), F.lit("foreign_key").alias("rule"), "column_name", "violations"
+    )
+
+
 def check_star_constraints(candidates: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> DataFrame:
     """Every constraint violation the warehouse would hold after writing ``candidates``.
 
@@ -196,10 +243,7 @@ def check_star_constraints(candidates: dict[str, DataFrame], loaded: dict[str, D
     for table in WAREHOUSE_TABLES:
         parts = [df for df in (loaded.get(table), candidates.get(table)) if df is not None]
         if parts:
-            merged = parts[0]
-            for part in parts[1:]:
-                merged = merged.unionByName(part.select(*merged.columns))
-            after[table] = merged
+            after[table] = _union_all([parts[0], *[p.select(*parts[0].columns) for p in parts[1:]]])
 
     results: list[DataFrame] = []
     for table, rows in after.items():
@@ -207,28 +251,12 @@ def check_star_constraints(candidates: dict[str, DataFrame], loaded: dict[str, D
         column_checks = _column_checks(table, rows, key)
         if column_checks is not None:
             results.append(column_checks)
-        if key in rows.columns:
-            results.append(_repeated_rows(rows, key).select(*_rule_row(table, "primary_key", key, F.col("_count"))))
-        if table in DIMENSIONS:
-            natural = DIMENSIONS[table].natural_key
-            results.append(_repeated_rows(rows, natural).select(*_rule_row(table, "unique", natural, F.col("_count"))))
-
-    fact = after.get("fact_sales")
-    if fact is not None:
-        for dimension_name, key, _ in FACT_KEYS:
-            if dimension_name not in after:
-                continue
-            used = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            orphans = used.join(after[dimension_name].select(key), key, "left_anti")
-            total = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_count"))
-            results.append(total.select(*_rule_row("fact_sales", "foreign_key", key, F.col("_count"))))
-
+    for checks in (_uniqueness_checks(after), _foreign_key_checks(after)):
+        if checks is not None:
+            results.append(checks)
     if not results:
         return spark.createDataFrame([], VIOLATION_SCHEMA)
-    report = results[0]
-    for part in results[1:]:
-        report = report.unionByName(part)
-    return report.where(F.col("violations") > 0)
+    return _union_all(results).where(F.col("violations") > 0)
 
 
 class ConstraintViolation(RuntimeError):
@@ -256,7 +284,7 @@ def dimension_batch(candidates: DataFrame, loaded: DataFrame, dimension_name: st
     """
     dim = DIMENSIONS[dimension_name]
     new_rows = anti_join_new_rows(candidates, loaded, [dim.natural_key])
-    return key_dimension(new_rows, dimension_name, start_after=_max_key(loaded, dim.key))
+    return key_dimension(new_rows, dimension_name, start_after=max_key(loaded, dim.key))
 
 
 def load_dimension(spark: SparkSession, dimension_name: str, candidates: DataFrame, root: str) -> int:
@@ -276,9 +304,14 @@ def load_dimensions(spark: SparkSession, silver: dict[str, DataFrame], root: str
     """
     loaded = read_warehouse(spark, root)
     candidates = dimension_candidates(silver)
-    batches = {name: dimension_batch(rows, loaded[name], name) for name, rows in candidates.items()}
+    batches = run_together(
+        {name: (lambda name=name, rows=rows: dimension_batch(rows, loaded[name], name)) for name, rows in candidates.items()}
+    )
     _ensure_valid(batches, {name: loaded[name] for name in DIMENSIONS})
-    return {name: write_counted(batch, table_path(root, name), "append") for name, batch in batches.items()}
+    return run_together(
+        {name: (lambda name=name, batch=batch: write_counted(batch, table_path(root, name), "append"))
+         for name, batch in batches.items()}
+    )
 
 
 def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str, mode: str = NEW_ORDERS) -> int:
@@ -297,6 +330,6 @@ def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str
     if mode == NEW_ORDERS:
         rows = anti_join_new_rows(rows, fact, ["order_id"])
     dims = {name: warehouse[name] for name in DIMENSIONS}
-    keyed = number_fact_rows(resolve_surrogate_keys(rows, dims), start_after=_max_key(fact, "order_item_sk"))
+    keyed = number_fact_rows(resolve_surrogate_keys(rows, dims), start_after=max_key(fact, "order_item_sk"))
     _ensure_valid({"fact_sales": keyed}, {**dims, "fact_sales": fact})
     return write_counted(keyed, table_path(root, "fact_sales"), "append")

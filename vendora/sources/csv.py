@@ -16,7 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vendora.functions._columns import quote_name
 
@@ -76,11 +76,15 @@ def read_csv_text(
     path: str,
     null_tokens: Iterable[str] = NULL_TOKENS,
     multi_line: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """All columns of a headed CSV export as text, NULL tokens turned into NULL.
 
     ``multi_line`` allows line breaks inside quoted fields; it makes each
-    file one task, so large exports should be split into many files.
+    file one task, so large exports should be split into many files.  When
+    ``columns`` is given the header must name exactly those columns in that
+    order (Spark checks it while reading); no pass over the file is needed
+    to learn the header.
     """
     reader = (
         spark.read.option("header", True)
@@ -89,7 +93,11 @@ def read_csv_text(
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
     )
-    raw = reader.csv(path)
+    if columns is not None:
+        text_schema = StructType([StructField(name, StringType()) for name in columns])
+        raw = reader.schema(text_schema).option("enforceSchema", False).csv(path)
+    else:
+        raw = reader.csv(path)
     renamed = {c: c.lstrip(_BYTE_ORDER_MARK) for c in raw.columns if c.startswith(_BYTE_ORDER_MARK)}
     if renamed:
         raw = raw.withColumnsRenamed(renamed)
@@ -113,12 +121,16 @@ def read_csv_export(
 ) -> DataFrame:
     """Read a headed CSV export into typed rows, columns in file order.
 
-    Columns named in ``schema`` get its types (text that does not parse
-    becomes NULL); the others are inferred over the whole file.  A
-    header-only file gives zero rows with the header's columns.
+    With ``schema`` the file must have exactly its columns, in its order;
+    they get its types (text that does not parse becomes NULL).  Without it,
+    types are inferred over the whole file.  A header-only file gives zero
+    rows with the header's columns.
     """
+    if schema is not None:
+        text = read_csv_text(spark, path, null_tokens, multi_line, [f.name for f in schema.fields])
+        return text.select(*[_typed(F.col(quote_name(f.name)), f.dataType).alias(f.name) for f in schema.fields])
     text = read_csv_text(spark, path, null_tokens, multi_line)
-    declared = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
+    declared = {}
     undeclared = [c for c in text.columns if c not in declared]
     inferred = infer_column_types(text, undeclared) if undeclared else {}
     types = {**inferred, **declared}

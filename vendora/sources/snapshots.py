@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vendora.concurrency import run_together
 from vendora.sources.csv import NULL_TOKENS, read_csv_export
 from vendora.sources.writes import write_counted
 
@@ -119,9 +120,9 @@ def ingest_datasets(
     ``_ingestion_date``.  A missing file is logged and reported as
     ``missing``; a header-only file still replaces the day's folder with
     zero rows.  ``schemas`` optionally declares column types per table.
+    The files are ingested by concurrent jobs.
     """
-    records = []
-    for file_name in manifest:
+    def ingest_one(file_name: str) -> IngestRecord:
         table = file_name.rsplit(".", 1)[0]
         source = f"{raw_dir.rstrip('/')}/{file_name}"
         try:
@@ -130,12 +131,14 @@ def ingest_datasets(
             if "PATH_NOT_FOUND" not in str(error):
                 raise
             log.warning("raw file not found, skipping: %s", source)
-            records.append(IngestRecord(table, date, None, "missing"))
-            continue
+            return IngestRecord(table, date, None, "missing")
         stamped = rows.withColumn(INGESTION_COLUMN, F.lit(date))
         written = write_snapshot(stamped, root, table, date)
-        records.append(IngestRecord(table, date, written, "loaded", snapshot_path(root, table, date)))
-    return records
+        return IngestRecord(table, date, written, "loaded", snapshot_path(root, table, date))
+
+    entries = list(manifest)
+    done = run_together({name: (lambda name=name: ingest_one(name)) for name in entries})
+    return [done[name] for name in entries]
 
 
 def ingest_report(spark: SparkSession, records: list[IngestRecord]) -> DataFrame:
