@@ -29,27 +29,33 @@ def assign_surrogate_keys(
     key: str,
     start_after: int = 0,
     num_partitions: int | None = None,
+    ranked: bool = True,
 ) -> DataFrame:
-    """Number rows ``start_after + 1, + 2, ...`` in ascending ``order_by`` order.
-
-    Keys are dense 64-bit integers; rows equal in ``order_by`` get distinct,
-    consecutive keys.  The numbering is distributed: rows are range-partitioned
-    on ``order_by`` (Spark samples the boundaries), sorted inside each
-    partition and given their position; the positions are stored once on
-    shared storage, so a rerun task cannot renumber them.  Then the row count
-    of each partition - one number per partition, however large the table -
-    is brought to the driver, and each row's key is its partition's offset
-    plus its position, a plain projection over the stored rows.  ``key``
-    becomes the first column.
+    """Number rows ``start_after + 1, + 2, ...``; keys are dense, distinct 64-bit integers.
+
+    With ``ranked`` (the default) keys follow ascending ``order_by`` order:
+    rows are range-partitioned on ``order_by`` (Spark samples the
+    boundaries) and sorted inside each partition.  Without it, rows keep
+    their current partitioning and are only sorted inside each partition, so
+    keys are distinct and contiguous but ordered by partition first; this
+    avoids the range shuffle and the sampling pass over the input, which
+    matters when the input is an expensive plan such as the fact build.
+
+    Each row's position inside its partition is stored once on shared
+    storage, so a rerun task cannot renumber it.  Then the row count of each
+    partition - one number per partition, however large the table - is
+    brought to the driver, and each key is its partition's offset plus the
+    row's position: a plain projection over the stored rows.  Rows equal in
+    ``order_by`` get distinct, consecutive keys.  ``key`` becomes the first
+    column.
     """
     order_by = list(order_by)
     spark = df.sparkSession
     partitions = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(quote_name(c)).asc_nulls_last() for c in order_by]
+    arranged = df.repartitionByRange(partitions, *order) if ranked else df
     positioned = materialize(
-        df.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id()),
+        arranged.sortWithinPartitions(*order).withColumn("_row_id", F.monotonically_increasing_id()),
         "surrogate-keys",
     )
     partition = F.shiftright("_row_id", _PARTITION_SHIFT)

@@ -26,8 +26,8 @@ from vendora.sources.writes import write_counted
 NEW_ORDERS = "new_orders"
 APPEND_ALL = "append"
 
-# Order in which fact rows are numbered: every column, so numbering is
-# reproducible.
+# Order in which fact rows are numbered inside each partition: every column,
+# so identical rows (two units of a product) are the only ties.
 FACT_ORDER = [f.name for f in FACT_SALES.fields if f.name != "order_item_sk"]
 
 # Longest text allowed per column; trailing spaces beyond the limit do not count.
@@ -95,8 +95,13 @@ def resolve_surrogate_keys(fact_rows: DataFrame, dimensions: dict[str, DataFrame
 
 
 def number_fact_rows(resolved: DataFrame, start_after: int = 0) -> DataFrame:
-    """Give resolved fact rows contiguous ``order_item_sk`` values after ``start_after``."""
-    keyed = assign_surrogate_keys(resolved, FACT_ORDER, "order_item_sk", start_after=start_after)
+    """Give resolved fact rows contiguous ``order_item_sk`` values after ``start_after``.
+
+    The fact has no natural order to rank by, so rows are numbered inside the
+    partitioning the fact build already has (hash on ``order_id``), sorted by
+    all columns; no range shuffle re-runs the build to sample it.
+    """
+    keyed = assign_surrogate_keys(resolved, FACT_ORDER, "order_item_sk", start_after=start_after, ranked=False)
     return keyed.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SALES.fields])
 
 
@@ -151,74 +156,80 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return result
 
 
-def _column_checks(table: str, rows: DataFrame, key: str) -> DataFrame | None:
-    """NULL and length violations of one table, counted in one scan."""
-    checks: list[tuple[str, str, Column]] = []
+def _surrogate_key(table: str) -> str:
+    return DIMENSIONS[table].key if table in DIMENSIONS else "order_item_sk"
+
+
+# Rules counted per value (a value seen more than once breaks them), as
+# opposed to rules counted per offending row.
+_PER_VALUE_RULES = ("primary_key", "unique")
+
+
+def _rule_records(table: str, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """One record per (row, rule) of a table's new rows: rule, column, value and a violation flag.
+
+    ``value`` is set for the per-value rules (``primary_key``, ``unique``)
+    and NULL otherwise.  ``bad`` flags rows that break a rule on their own:
+    a NULL where none is allowed, text over its length, a surrogate key not
+    above the stored maximum, a natural key already stored.
+    """
+    key = _surrogate_key(table)
+    natural = DIMENSIONS[table].natural_key if table in DIMENSIONS else None
+    no_value = F.lit(None).cast("string")
+    # Stored keys start at 1, so a largest stored key of 0 means nothing is stored.
+    ceiling = max_key(stored, key) if stored is not None and key in stored.columns else 0
+    records: list[tuple[str, str, Column, Column]] = []
     if key in rows.columns:
-        checks.append(("not_null", key, F.count_if(F.col(key).isNull())))
+        records.append(("not_null", key, no_value, F.col(key).isNull()))
+        not_above = F.coalesce(F.col(key) <= F.lit(ceiling), F.lit(False))
+        records.append(("primary_key", key, F.col(key).cast("string"), not_above))
     for column in NOT_NULL.get(table, []):
-        checks.append(("not_null", column, F.count_if(F.col(column).isNull())))
+        records.append(("not_null", column, no_value, F.col(column).isNull()))
     for column, limit in LENGTH_LIMITS.get(table, {}).items():
-        checks.append(("length", column, F.count_if(F.length(F.rtrim(F.col(column))) > limit)))
-    if not checks:
-        return None
-    counts = rows.agg(*[count.alias(f"_c{i}") for i, (_, _, count) in enumerate(checks)])
+        too_long = F.coalesce(F.length(F.rtrim(F.col(column))) > limit, F.lit(False))
+        records.append(("length", column, no_value, too_long))
+    if natural is not None:
+        clash = F.lit(False)
+        if stored is not None and ceiling > 0:
+            known = stored.select(natural).distinct().withColumn("_stored", F.lit(True))
+            rows = rows.join(known, natural, "left")
+            clash = F.coalesce(F.col("_stored"), F.lit(False))
+        records.append(("unique", natural, F.col(natural).cast("string"), clash))
     entries = [
-        F.struct(*_rule_row(table, rule, column, F.col(f"_c{i}")))
-        for i, (rule, column, _) in enumerate(checks)
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(rule).alias("rule"),
+            F.lit(column).alias("column_name"),
+            value.alias("value"),
+            bad.cast("int").alias("bad"),
+        )
+        for rule, column, value, bad in records
     ]
-    return counts.select(F.explode(F.array(*entries)).alias("_v")).select("_v.*")
+    return rows.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")
 
 
-def _uniqueness_checks(after: dict[str, DataFrame]) -> DataFrame | None:
-    """Rows sharing a surrogate key (``primary_key``) or natural key (``unique``), all tables at once.
+def _foreign_key_checks(candidates: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> DataFrame | None:
+    """New fact rows whose non-NULL key is missing from its dimension, all four keys at once.
 
-    The checked values of every table are stacked into one long table and
-    counted per value with partial aggregation: one shuffle for all rules,
-    and a value repeated in a third of the rows is pre-counted inside each
-    partition.
+    Dimension keys are the stored ones plus any new ones.  Fact keys are
+    pre-counted per distinct value before the anti-join, so the join sees
+    one row per key value however skewed the fact is.
     """
-    stacked = []
-    for table, rows in after.items():
-        rules = []
-        key = DIMENSIONS[table].key if table in DIMENSIONS else "order_item_sk"
-        if key in rows.columns:
-            rules.append(("primary_key", key))
-        if table in DIMENSIONS:
-            rules.append(("unique", DIMENSIONS[table].natural_key))
-        for rule, column in rules:
-            stacked.append(
-                rows.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(rule).alias("rule"),
-                    F.lit(column).alias("column_name"),
-                    F.col(column).cast("string").alias("value"),
-                ).where(F.col("value").isNotNull())
-            )
-    if not stacked:
+    fact = candidates.get("fact_sales")
+    if fact is None:
         return None
-    per_value = _union_all(stacked).groupBy("table_name", "rule", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    repeated = per_value.where(F.col("_n") > 1)
-    return repeated.groupBy("table_name", "rule", "column_name").agg(F.sum("_n").cast("bigint").alias("violations"))
-
-
-def _foreign_key_checks(after: dict[str, DataFrame]) -> DataFrame | None:
-    """Fact rows whose non-NULL key is missing from its dimension, all four keys at once.
-
-    Fact keys are pre-counted per distinct value before the anti-join, so
-    the join sees one row per key value, however skewed the fact is.
-    """
-    fact = after.get("fact_sales")
-    pairs = [(name, key) for name, key, _ in FACT_KEYS if name in after and fact is not None]
+    dims = {
+        name: [df for df in (loaded.get(name), candidates.get(name)) if df is not None]
+        for name, _, _ in FACT_KEYS
+    }
+    pairs = [(name, key) for name, key, _ in FACT_KEYS if dims[name]]
     if not pairs:
         return None
     used = _union_all(
         [fact.select(F.lit(key).alias("column_name"), F.col(key).alias("value")) for _, key in pairs]
     ).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     known = _union_all(
-        [after[name].select(F.lit(key).alias("column_name"), F.col(key).alias("value")) for name, key in pairs]
+        [part.select(F.lit(key).alias("column_name"), F.col(key).alias("value")) for name, key in pairs for part in dims[name]]
     )
     orphans = used.join(known, ["column_name", "value"], "left_anti")
     return orphans.groupBy("column_name").agg(F.sum("_n").cast("bigint").alias("violations")).select(
@@ -227,33 +238,42 @@ def _foreign_key_checks(after: dict[str, DataFrame]) -> DataFrame | None:
 
 
 def check_star_constraints(candidates: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> DataFrame:
-    """Every constraint violation the warehouse would hold after writing ``candidates``.
+    """Every constraint the warehouse would break if ``candidates`` were written.
 
     ``candidates`` maps table names to the rows about to be written (with
-    keys); ``loaded`` maps table names to what is already stored.  Rules:
-    surrogate keys not NULL (``not_null``) and unique (``primary_key``);
-    natural keys unique (``unique``) and, with the calendar columns, not NULL
-    (``not_null``); text lengths (``length``; trailing spaces beyond the
-    limit do not count); every non-NULL fact key present in its dimension
-    (``foreign_key``).  One row per table, rule and column with a nonzero
+    keys); ``loaded`` maps table names to what is already stored, which was
+    validated when it was written.  Rules: surrogate keys not NULL
+    (``not_null``), unique and above every stored key (``primary_key``);
+    natural keys unique and not stored yet (``unique``) and, with the
+    calendar columns, not NULL (``not_null``); text lengths (``length``;
+    trailing spaces beyond the limit do not count); every non-NULL fact key
+    present in its dimension (``foreign_key``).
+
+    Each table's new rows are scanned once, emitting one small record per
+    rule, and all records are counted in one aggregation with partial
+    aggregation, so a value repeated in a third of the rows is pre-counted
+    inside each partition.  The work grows with the new rows, not with the
+    stored warehouse.  One row per table, rule and column with a nonzero
     count.
     """
     spark = next(iter({**loaded, **candidates}.values())).sparkSession
-    after: dict[str, DataFrame] = {}
-    for table in WAREHOUSE_TABLES:
-        parts = [df for df in (loaded.get(table), candidates.get(table)) if df is not None]
-        if parts:
-            after[table] = _union_all([parts[0], *[p.select(*parts[0].columns) for p in parts[1:]]])
-
+    records = [_rule_records(table, rows, loaded.get(table)) for table, rows in candidates.items()]
     results: list[DataFrame] = []
-    for table, rows in after.items():
-        key = DIMENSIONS[table].key if table in DIMENSIONS else "order_item_sk"
-        column_checks = _column_checks(table, rows, key)
-        if column_checks is not None:
-            results.append(column_checks)
-    for checks in (_uniqueness_checks(after), _foreign_key_checks(after)):
-        if checks is not None:
-            results.append(checks)
+    if records:
+        per_value = _union_all(records).groupBy("table_name", "rule", "column_name", "value").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("bad").alias("_bad")
+        )
+        repeated = F.when(
+            F.col("rule").isin(*_PER_VALUE_RULES) & F.col("value").isNotNull() & (F.col("_n") > 1), F.col("_n")
+        ).otherwise(F.lit(0))
+        results.append(
+            per_value.groupBy("table_name", "rule", "column_name").agg(
+                F.sum(repeated + F.col("_bad")).cast("bigint").alias("violations")
+            )
+        )
+    foreign = _foreign_key_checks(candidates, loaded)
+    if foreign is not None:
+        results.append(foreign)
     if not results:
         return spark.createDataFrame([], VIOLATION_SCHEMA)
     return _union_all(results).where(F.col("violations") > 0)
