@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from vendora.functions._columns import quote_name
 from vendora.functions.parse import double_from_text, timestamp_from_text
@@ -15,11 +15,19 @@ from vendora.functions.parse import double_from_text, timestamp_from_text
 def drop_null_keys(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Drop rows where any listed column (default: any column) is NULL or NaN.
 
-    Every other row is kept unchanged, repeats included.  A plain filter, so
-    Catalyst pushes the NULL tests into the Parquet scan.
+    Every other row is kept unchanged, repeats included.  The test is written
+    as plain ``IS NOT NULL`` predicates (and ``NOT isnan`` for floating
+    columns), which Catalyst pushes into the Parquet scan.
     """
-    subset = list(columns) if columns is not None else None
-    return df.dropna(how="any", subset=subset)
+    names = list(columns) if columns is not None else df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
+    condition = F.lit(True)
+    for name in names:
+        column = F.col(quote_name(name))
+        condition = condition & column.isNotNull()
+        if isinstance(types[name], (FloatType, DoubleType)):
+            condition = condition & ~F.isnan(column)
+    return df.where(condition)
 
 
 def cast_doubles(df: DataFrame, columns: Iterable[str]) -> DataFrame:
