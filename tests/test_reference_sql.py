@@ -21,6 +21,8 @@ ORDERED = {
     "top_categories_by_revenue",
     "top_categories_by_items",
     "top_products_by_revenue",
+    "orders_and_revenue_by_quarter",
+    "top_sellers_by_revenue",
 }
 
 

@@ -343,3 +343,18 @@ def review_score_by_seller(spark: SparkSession, folder: str) -> DataFrame:
 def sales_with_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows joined to their seller."""
     return reports.fact_with_seller(_warehouse(spark, folder))
+
+
+def orders_and_revenue_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders and revenue by quarter of purchase."""
+    return reports.quarterly_orders_revenue(_warehouse(spark, folder))
+
+
+def sales_by_state_city_orders_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders and revenue by customer state and city, each order's payment counted once."""
+    return reports.sales_by_geography(_warehouse(spark, folder), "city", orders_once=True)
+
+
+def top_sellers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten sellers with the highest item price totals, with their state and items sold."""
+    return reports.top_sellers_by_revenue(_warehouse(spark, folder))

@@ -91,6 +91,11 @@ def quarterly_revenue(warehouse: dict[str, DataFrame], orders_once: bool = False
     return _by_calendar(warehouse, ["year", "quarter"], orders_once, with_orders=False)
 
 
+def quarterly_orders_revenue(warehouse: dict[str, DataFrame], orders_once: bool = False) -> DataFrame:
+    """Distinct orders and revenue by (year, quarter) of purchase, in date order."""
+    return _by_calendar(warehouse, ["year", "quarter"], orders_once, with_orders=True)
+
+
 def sales_by_geography(warehouse: dict[str, DataFrame], level: str = "state", orders_once: bool = False) -> DataFrame:
     """Distinct orders and revenue by customer state, or by state and city.
 
@@ -169,3 +174,26 @@ def fact_with_seller(warehouse: dict[str, DataFrame]) -> DataFrame:
     sellers = warehouse["dim_seller"].select("seller_key", "seller_id", "seller_city", "seller_state")
     joined = warehouse["fact_sales"].join(sellers, "seller_key", "inner")
     return joined.select("order_id", "price", "seller_id", "seller_city", "seller_state")
+
+
+def top_sellers_by_revenue(warehouse: dict[str, DataFrame], k: int = TOP_CATEGORIES) -> DataFrame:
+    """The ``k`` sellers with the highest rounded price total (NULL totals first), ties by id.
+
+    Items of every seller are pre-aggregated per seller key before the
+    dimension join, so a seller holding a large share of the items is one
+    partial row per partition, not one overloaded task.
+    """
+    per_seller = (
+        warehouse["fact_sales"]
+        .where(F.col("seller_key").isNotNull())
+        .groupBy("seller_key")
+        .agg(F.sum(F.col("price").cast(SUM_TYPE)).alias("_price"), F.count(F.lit(1)).alias("_items"))
+    )
+    sellers = warehouse["dim_seller"].select("seller_key", "seller_id", "seller_state")
+    totals = per_seller.join(sellers, "seller_key").select(
+        "seller_id",
+        "seller_state",
+        round_money(F.col("_price")).alias("total_revenue_brl"),
+        F.col("_items").cast("bigint").alias("items_sold"),
+    )
+    return top_k(totals, k, "total_revenue_brl", "seller_id", rank=None)
