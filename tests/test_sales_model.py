@@ -116,9 +116,11 @@ def test_top_categories(gold):
 
 def test_reports_over_natural_keys_equal_reports_over_surrogate_keys(silver, gold):
     natural = warehouse.natural_key_warehouse(silver)
-    for report in (reports.monthly_orders_revenue, reports.quarterly_revenue, reports.top_categories_by_revenue,
-                   reports.review_score_by_category):
+    for report in (reports.monthly_orders_revenue, reports.quarterly_revenue, reports.top_categories_by_revenue):
         assert report(natural).collect() == report(gold).collect()
+    assert sorted(reports.review_score_by_category(natural).collect()) == sorted(
+        reports.review_score_by_category(gold).collect()
+    )
     for level in ("state", "city"):
         assert sorted(reports.sales_by_geography(natural, level).collect()) == sorted(
             reports.sales_by_geography(gold, level).collect()

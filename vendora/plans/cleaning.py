@@ -8,10 +8,13 @@ repeats, the kept row is chosen by the other raw columns (see
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendora.functions.text import standardize_upper
+from vendora.lazy import LazyTables
 from vendora.operators.dedup import dedup_by_key, dedup_rows
 from vendora.operators.joins import lookup_translate
 from vendora.operators.median import impute_median
@@ -114,9 +117,14 @@ SILVER_TABLES = {
 }
 
 
-def build_silver(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All seven silver tables from the raw (or bronze) tables, lazily."""
-    return {name: cleaner(*[raw[t] for t in sources]) for name, (cleaner, sources) in SILVER_TABLES.items()}
+def build_silver(raw: Mapping[str, DataFrame]) -> LazyTables:
+    """The seven silver tables from the raw (or bronze) tables, each planned when first used."""
+    return LazyTables(
+        {
+            name: (lambda cleaner=cleaner, sources=sources: cleaner(*[raw[t] for t in sources]))
+            for name, (cleaner, sources) in SILVER_TABLES.items()
+        }
+    )
 
 
 def purchase_date(orders: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendora.functions.calendar import calendar_parts, timestamp_to_date
+from vendora.lazy import LazyTables
 from vendora.operators.dedup import dedup_by_key
 
 
@@ -40,11 +43,13 @@ def seller_rows(sellers: DataFrame) -> DataFrame:
     return dedup_by_key(rows.where(F.col("seller_id").isNotNull()), ["seller_id"])
 
 
-def dimension_candidates(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Candidate rows of the four dimensions from the silver tables."""
-    return {
-        "dim_date": date_rows(silver["orders"]),
-        "dim_customer": customer_rows(silver["customers"]),
-        "dim_product": product_rows(silver["products"]),
-        "dim_seller": seller_rows(silver["sellers"]),
-    }
+def dimension_candidates(silver: Mapping[str, DataFrame]) -> LazyTables:
+    """Candidate rows of the four dimensions from the silver tables, each planned when first used."""
+    return LazyTables(
+        {
+            "dim_date": lambda: date_rows(silver["orders"]),
+            "dim_customer": lambda: customer_rows(silver["customers"]),
+            "dim_product": lambda: product_rows(silver["products"]),
+            "dim_seller": lambda: seller_rows(silver["sellers"]),
+        }
+    )

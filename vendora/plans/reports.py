@@ -56,12 +56,25 @@ def _order_payments(fact: DataFrame, key: str) -> DataFrame:
 
 
 def _by_calendar(warehouse: dict[str, DataFrame], parts: list[str], once: bool, with_orders: bool) -> DataFrame:
+    """Orders and revenue per calendar period, in date order.
+
+    The date dimension has one row per calendar day, so the join is a
+    broadcast that leaves the fact where it is.  Fact rows are then reduced
+    to one row per (period, order) - partial sums inside each partition -
+    so the final count of orders per period is an exact distinct count.
+    """
     dates = warehouse["dim_date"].select("date_key", *parts)
-    per_order = _order_payments(warehouse["fact_sales"], "date_key").join(dates, "date_key")
+    payment = F.col("payment_value").cast(SUM_TYPE)
+    per_order = (
+        warehouse["fact_sales"]
+        .join(dates, "date_key")
+        .groupBy(*parts, "order_id")
+        .agg(F.sum(payment).alias("item_payments"), F.max(payment).alias("order_payment"))
+    )
     measure = "order_payment" if once else "item_payments"
     aggregates = []
     if with_orders:
-        aggregates.append(F.countDistinct("order_id").alias("orders"))
+        aggregates.append(F.count("order_id").alias("orders"))
     aggregates.append(round_money(F.sum(measure)).alias("revenue"))
     result = per_order.groupBy(*parts).agg(*aggregates)
     return result.orderBy(*[F.col(p).asc_nulls_last() for p in parts])

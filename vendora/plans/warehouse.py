@@ -12,10 +12,13 @@ against the current table and append.  Every load validates its rows with
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.concurrency import run_together
+from vendora.lazy import LazyTables
 from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_surrogate_keys, max_key
 from vendora.plans.dimensions import dimension_candidates
 from vendora.plans.facts import build_fact_rows
@@ -120,24 +123,30 @@ def first_load(silver: dict[str, DataFrame], number_fact: bool = True) -> dict[s
     return dims
 
 
-def natural_key_warehouse(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def natural_key_warehouse(silver: Mapping[str, DataFrame]) -> LazyTables:
     """The rows of a first load, with each surrogate key column holding its natural key.
 
     A first load maps natural keys one-to-one onto surrogate keys, and no
     report outputs a key, so joining on the natural keys gives the same
     report rows without numbering anything: no range shuffle and no write.
+    Tables are planned when a report first uses them.
     Fact rows whose natural key is unknown to the dimension keep it, and
     drop out of star joins exactly as a NULL surrogate key would.
     """
-    dims = {}
-    for name, rows in dimension_candidates(silver).items():
+    candidates = dimension_candidates(silver)
+
+    def dimension(name: str) -> DataFrame:
         dim = DIMENSIONS[name]
-        dims[name] = rows.withColumn(dim.key, F.col(dim.natural_key))
-    rows = build_fact_rows(silver["orders"], silver["order_items"], silver["payments"], silver["reviews"])
-    keys = {key: F.col(natural) for _, key, natural in FACT_KEYS}
-    columns = [f.name for f in FACT_SALES.fields if f.name != "order_item_sk"]
-    dims["fact_sales"] = rows.withColumns(keys).select(*columns)
-    return dims
+        return candidates[name].withColumn(dim.key, F.col(dim.natural_key))
+
+    def fact() -> DataFrame:
+        rows = build_fact_rows(silver["orders"], silver["order_items"], silver["payments"], silver["reviews"])
+        keys = {key: F.col(natural) for _, key, natural in FACT_KEYS}
+        return rows.withColumns(keys).select(*[f.name for f in FACT_SALES.fields if f.name != "order_item_sk"])
+
+    builders = {name: (lambda name=name: dimension(name)) for name in DIMENSIONS}
+    builders["fact_sales"] = fact
+    return LazyTables(builders)
 
 
 def _rule_row(table: str, rule: str, column: str, count: Column) -> list[Column]:

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendora.lazy import LazyTables
+
 # The eight raw exports, by table name.
 RAW_TABLES = (
     "customers",
@@ -24,6 +26,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    """Read several tables of ``folder`` by name."""
-    return {name: read_table(spark, folder, name) for name in names}
+def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES) -> LazyTables:
+    """Several tables of ``folder`` by name, each opened when first used."""
+    return LazyTables({name: (lambda name=name: read_table(spark, folder, name)) for name in names})
