@@ -347,7 +347,9 @@ def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str
     """Build the fact from silver, resolve keys, number new rows and append them.
 
     In ``new_orders`` mode (the default) rows of orders already in the fact
-    are skipped, so a rerun adds nothing.  In ``append`` mode every run adds
+    are skipped, so a rerun adds nothing; the skipped orders are removed at
+    order level before the fact is built, so the build's joins and
+    aggregations cover only new orders.  In ``append`` mode every run adds
     the whole fact again.  Identical rows (two units of a product) are never
     merged.  Dimensions must be loaded first.  Returns the rows appended.
     """
@@ -355,9 +357,14 @@ def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str
         raise ValueError(f"unknown fact load mode {mode!r}")
     warehouse = read_warehouse(spark, root)
     fact = warehouse["fact_sales"]
-    rows = build_fact_rows(silver["orders"], silver["order_items"], silver["payments"], silver["reviews"])
+    orders, items, payments, reviews = (silver[t] for t in ("orders", "order_items", "payments", "reviews"))
     if mode == NEW_ORDERS:
-        rows = anti_join_new_rows(rows, fact, ["order_id"])
+        # Narrow everything to orders not loaded yet before building: the
+        # silver tables hold the whole history, the new orders are few.
+        orders = anti_join_new_rows(orders, fact.select("order_id").distinct(), ["order_id"])
+        new_ids = orders.select("order_id")
+        items, payments, reviews = (t.join(new_ids, "order_id", "left_semi") for t in (items, payments, reviews))
+    rows = build_fact_rows(orders, items, payments, reviews)
     dims = {name: warehouse[name] for name in DIMENSIONS}
     keyed = number_fact_rows(resolve_surrogate_keys(rows, dims), start_after=max_key(fact, "order_item_sk"))
     _ensure_valid({"fact_sales": keyed}, {**dims, "fact_sales": fact})
