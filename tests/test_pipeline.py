@@ -78,3 +78,15 @@ def test_resumed_run_equals_an_uninterrupted_one(spark, workdir, stop_after):
         warehouse.load_dimensions(spark, silver, stopped.gold)
     pipeline.run_full_load(spark, stopped, "2024-01-01", manifest)
     assert _gold(spark, stopped) == _gold(spark, clean)
+
+
+def test_command_line_load_and_report(spark, workdir, capsys):
+    from vendora.__main__ import main
+
+    where = _locations(workdir)
+    write_fixture_exports(where.raw)
+    main(["load", "--raw", where.raw, "--bronze", where.bronze, "--silver", where.silver,
+          "--gold", where.gold, "--date", "2024-01-01"])
+    main(["report", "monthly_orders_revenue", "--gold", where.gold, "--orders-once"])
+    printed = capsys.readouterr().out
+    assert "66.00" in printed and "fact_sales" in printed

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendora.concurrency import run_together
 from vendora.plans import cleaning
 from vendora.plans.pipeline import SILVER_COUNT_SCHEMA, build_silver_tables
 from vendora.sources.silver import silver_path
@@ -30,31 +31,35 @@ def new_snapshot_tables(spark: SparkSession, bronze_root: str, state_root: str,
     """Bronze tables that received snapshot files since the previous call.
 
     One ``availableNow`` stream per table, each with its own checkpoint under
-    ``state_root``.  Tables without any snapshot are skipped.
+    ``state_root``; the streams run concurrently.  Tables without any
+    snapshot are skipped.
     """
     tables = list(tables)
-    present = {row.table_name for row in list_snapshots(spark, bronze_root, tables).select("table_name").distinct().collect()}
-    changed: set[str] = set()
-    for table in tables:
-        if table not in present:
-            continue
-        newest = latest_snapshot_dates(spark, bronze_root, [table])[table]
-        schema = spark.read.parquet(snapshot_path(bronze_root, table, newest)).schema
-
-        def note_arrival(batch: DataFrame, batch_id: int, table: str = table) -> None:
-            changed.add(table)
+    newest = (
+        list_snapshots(spark, bronze_root, tables)
+        .groupBy("table_name")
+        .agg(F.max("ingestion_date").alias("ingestion_date"))
+        .collect()
+    )
+    arrived: dict[str, bool] = {}
 
+    def watch(table: str, date: str) -> bool:
+        schema = spark.read.parquet(snapshot_path(bronze_root, table, date)).schema
+        seen: list[int] = []
         query = (
             spark.readStream.schema(schema)
             .option("pathGlobFilter", "*.parquet")
             .parquet(f"{bronze_root.rstrip('/')}/{table}")
-            .writeStream.foreachBatch(note_arrival)
+            .writeStream.foreachBatch(lambda batch, batch_id: seen.append(batch_id))
             .option("checkpointLocation", f"{state_root.rstrip('/')}/{table}")
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
-    return changed
+        return bool(seen)
+
+    arrived = run_together({row.table_name: (lambda row=row: watch(row.table_name, row.ingestion_date)) for row in newest})
+    return {table for table, found in arrived.items() if found}
 
 
 def process_new_snapshots(spark: SparkSession, bronze_root: str, silver_root: str, state_root: str) -> DataFrame:
