@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference statements."""
+"""Comparing Spark results with DuckDB statements of the expected rows."""
 
 from __future__ import annotations
 
@@ -66,5 +66,5 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
         missing = Counter(right) - Counter(left)
         raise AssertionError(
             f"{len(mismatches)} rows differ; first: {mismatches[:3]}; "
-            f"only in Spark: {list(extra)[:3]}; only in reference: {list(missing)[:3]}"
+            f"only in Spark: {list(extra)[:3]}; only in expected: {list(missing)[:3]}"
         )

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns exactly that statement's rows.
+"""Every job with an expected-result statement returns exactly that statement's rows.
 
 Run at sf0.01 and on the odd tables (NULLs, repeated rows, repeated keys).
 """
@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from vendora.plans import jobs
-from vendora.plans.sql import available, reference_sql
+from vendora.plans.sql import available, expected_sql
 
 # Jobs whose row order is part of the result.
 ORDERED = {
@@ -28,9 +28,9 @@ ORDERED = {
 
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_job_matches_reference(spark, request, folder, name):
+def test_job_matches_expected_sql(spark, request, folder, name):
     path = request.getfixturevalue(folder)
     result = getattr(jobs, name)(spark, path)
-    columns, expected = duckdb_rows(path, reference_sql(name))
+    columns, expected = duckdb_rows(path, expected_sql(name))
     assert result.columns == columns
     assert_same_rows(result.collect(), expected, ordered=name in ORDERED)

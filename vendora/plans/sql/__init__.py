@@ -1,4 +1,4 @@
-"""Reference statements, in DuckDB's SQL, of what each job returns.
+"""Expected-result statements, in DuckDB's SQL, of what each job returns.
 
 Each ``<job>.sql`` file states one job's result over the raw tables,
 registered as views under their table names.  A file whose first line reads
@@ -16,12 +16,12 @@ _SHARED = ("silver", "warehouse")
 
 
 def available() -> list[str]:
-    """Names of the jobs that have a reference statement."""
+    """Names of the jobs that have an expected-result statement."""
     return sorted(p.stem for p in _FOLDER.glob("*.sql") if p.stem not in _SHARED)
 
 
-def reference_sql(name: str) -> str:
-    """The complete reference statement for job ``name``."""
+def expected_sql(name: str) -> str:
+    """The complete expected-result statement for job ``name``."""
     text = (_FOLDER / f"{name}.sql").read_text()
     first = text.splitlines()[0] if text else ""
     if not first.startswith("-- with:"):

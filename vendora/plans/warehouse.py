@@ -68,9 +68,9 @@ def create_star_schema(spark: SparkSession, root: str) -> None:
     run_together({table: (lambda table=table: create(table)) for table in WAREHOUSE_TABLES})
 
 
-def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five warehouse tables as DataFrames."""
-    return {table: spark.read.parquet(table_path(root, table)) for table in WAREHOUSE_TABLES}
+def read_warehouse(spark: SparkSession, root: str) -> LazyTables:
+    """The five warehouse tables, each opened when first used."""
+    return LazyTables({table: (lambda table=table: spark.read.parquet(table_path(root, table))) for table in WAREHOUSE_TABLES})
 
 
 def key_dimension(candidates: DataFrame, dimension_name: str, start_after: int = 0) -> DataFrame:
