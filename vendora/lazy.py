@@ -8,21 +8,28 @@ mappings that plan each table the first time it is asked for.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
 
 class LazyTables(Mapping[str, DataFrame]):
-    """A read-only mapping of table names to DataFrames planned on first access."""
+    """A read-only mapping of table names to DataFrames planned on first access.
+
+    Safe to use from several threads: each table is planned once.
+    """
 
     def __init__(self, builders: dict[str, Callable[[], DataFrame]]) -> None:
         self._builders = dict(builders)
         self._built: dict[str, DataFrame] = {}
+        self._locks = {name: threading.Lock() for name in self._builders}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
-            self._built[name] = self._builders[name]()
+            with self._locks[name]:
+                if name not in self._built:
+                    self._built[name] = self._builders[name]()
         return self._built[name]
 
     def __iter__(self) -> Iterator[str]:

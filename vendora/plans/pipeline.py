@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from vendora.concurrency import run_together
+from vendora.frames import literal_rows
 from vendora.plans import cleaning, reports, warehouse
 from vendora.plans.schema import RAW_SCHEMAS
 from vendora.sources.audit import WrittenTable, load_audit
@@ -76,9 +77,7 @@ def build_silver_tables(
 
 def silver_counts(spark: SparkSession, written: list[WrittenTable]) -> DataFrame:
     """Rows written per silver table, as a table."""
-    return spark.createDataFrame(
-        [(w.table_name, w.row_count) for w in written if w.layer == "silver"], SILVER_COUNT_SCHEMA
-    )
+    return literal_rows(spark, [(w.table_name, w.row_count) for w in written if w.layer == "silver"], SILVER_COUNT_SCHEMA)
 
 
 def ingest(spark: SparkSession, where: Locations, date: str, manifest: Iterable[str] = DEFAULT_MANIFEST) -> LoadResult:

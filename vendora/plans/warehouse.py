@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.concurrency import run_together
+from vendora.frames import literal_rows
 from vendora.lazy import LazyTables
 from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_surrogate_keys, max_key
 from vendora.plans.dimensions import dimension_candidates
@@ -62,7 +63,7 @@ def create_star_schema(spark: SparkSession, root: str) -> None:
     Existing tables and their rows are left untouched.
     """
     def create(table: str) -> None:
-        empty = spark.createDataFrame([], WAREHOUSE_TABLES[table])
+        empty = literal_rows(spark, [], WAREHOUSE_TABLES[table])
         empty.write.mode("ignore").parquet(table_path(root, table))
 
     run_together({table: (lambda table=table: create(table)) for table in WAREHOUSE_TABLES})
@@ -284,7 +285,7 @@ def check_star_constraints(candidates: dict[str, DataFrame], loaded: dict[str, D
     if foreign is not None:
         results.append(foreign)
     if not results:
-        return spark.createDataFrame([], VIOLATION_SCHEMA)
+        return literal_rows(spark, [], VIOLATION_SCHEMA)
     return _union_all(results).where(F.col("violations") > 0)
 
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendora.frames import literal_rows
+
 AUDIT_SCHEMA = "layer string, table_name string, row_count bigint, bytes bigint"
 
 
@@ -27,7 +29,8 @@ def load_audit(spark: SparkSession, written: list[WrittenTable]) -> DataFrame:
     the Parquet data files in each written folder, found by one distributed
     listing of all folders (file contents are not read).
     """
-    counts = spark.createDataFrame(
+    counts = literal_rows(
+        spark,
         [(w.layer, w.table_name, w.path.rstrip("/"), w.row_count) for w in written],
         "layer string, table_name string, folder string, row_count bigint",
     )

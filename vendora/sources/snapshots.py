@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vendora.concurrency import run_together
+from vendora.frames import literal_rows
+from vendora.lazy import LazyTables
 from vendora.sources.csv import NULL_TOKENS, read_csv_export
 from vendora.sources.writes import write_counted
 
@@ -54,7 +56,7 @@ def list_snapshots(spark: SparkSession, root: str, tables: Iterable[str] | None
     try:
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(pattern)
     except AnalysisException:
-        return spark.createDataFrame([], "table_name string, ingestion_date string")
+        return literal_rows(spark, [], "table_name string, ingestion_date string")
     found = files.select(
         F.regexp_extract("path", _SNAPSHOT_FILE, 1).alias("table_name"),
         F.regexp_extract("path", _SNAPSHOT_FILE, 2).alias("ingestion_date"),
@@ -84,10 +86,16 @@ def latest_snapshot_dates(spark: SparkSession, root: str, tables: Iterable[str])
     return dates
 
 
-def read_latest_snapshots(spark: SparkSession, root: str, tables: Iterable[str]) -> dict[str, DataFrame]:
-    """Each requested table's newest snapshot, read from that folder only."""
+def read_latest_snapshots(spark: SparkSession, root: str, tables: Iterable[str]) -> LazyTables:
+    """Each requested table's newest snapshot, read from that folder only.
+
+    The dates are resolved (and missing tables reported) at once; each
+    snapshot is opened when first used.
+    """
     dates = latest_snapshot_dates(spark, root, tables)
-    return {table: spark.read.parquet(snapshot_path(root, table, date)) for table, date in dates.items()}
+    return LazyTables(
+        {table: (lambda table=table, date=date: spark.read.parquet(snapshot_path(root, table, date))) for table, date in dates.items()}
+    )
 
 
 @dataclass
@@ -143,6 +151,4 @@ def ingest_datasets(
 
 def ingest_report(spark: SparkSession, records: list[IngestRecord]) -> DataFrame:
     """The ingest outcome as a table: one row per manifest entry."""
-    return spark.createDataFrame(
-        [(r.table_name, r.ingestion_date, r.row_count, r.status) for r in records], INGEST_SCHEMA
-    )
+    return literal_rows(spark, [(r.table_name, r.ingestion_date, r.row_count, r.status) for r in records], INGEST_SCHEMA)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.concurrency import run_together
+from vendora.frames import literal_rows
 from vendora.plans import cleaning
 from vendora.plans.pipeline import SILVER_COUNT_SCHEMA, build_silver_tables
 from vendora.sources.silver import silver_path
@@ -85,4 +86,4 @@ def process_new_snapshots(spark: SparkSession, bronze_root: str, silver_root: st
             continue
         part = table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
-    return counts if counts is not None else spark.createDataFrame([], SILVER_COUNT_SCHEMA)
+    return counts if counts is not None else literal_rows(spark, [], SILVER_COUNT_SCHEMA)
