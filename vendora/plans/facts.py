@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendora.functions.calendar import timestamp_to_date
+from vendora.functions.money import SUM_TYPE
 
 FACT_ROW_COLUMNS = (
     "order_id",
@@ -27,11 +28,16 @@ FACT_ROW_COLUMNS = (
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
-    """Sum of each order's payment values (NULLs ignored; NULL when all are NULL)."""
+    """Sum of each order's payment values (NULLs ignored; NULL when all are NULL).
+
+    The amounts are added as decimals and the total turned back into a
+    double, so the result does not depend on the order in which partitions
+    deliver an order's payments.
+    """
     return (
         payments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.sum("payment_value").alias("payment_value"))
+        .agg(F.sum(F.col("payment_value").cast(SUM_TYPE)).cast("double").alias("payment_value"))
     )
 
 
