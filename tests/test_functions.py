@@ -51,11 +51,11 @@ def test_wall_clock_dates_do_not_depend_on_the_session_time_zone(spark):
 
 
 def test_standardize_upper_keeps_accents_spaces_and_decomposed_forms(spark):
-    decomposed = "são x"
-    texts = ["são x", "sao x", " são x", decomposed, "çã", None]
+    decomposed = unicodedata.normalize("NFD", "s\u00e3o x")
+    texts = ["s\u00e3o x", "sao x", " s\u00e3o x", decomposed, "\u00e7\u00e3", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     once = [r.v for r in df.select(standardize_upper("t").alias("v")).collect()]
-    assert once == ["SÃO X", "SAO X", " SÃO X", "SÃO X", "ÇÃ", None]
+    assert once == ["S\u00c3O X", "SAO X", " S\u00c3O X", unicodedata.normalize("NFD", "S\u00c3O X"), "\u00c7\u00c3", None]
     assert len(set(once[:4])) == 4
     twice = [r.v for r in df.select(standardize_upper(standardize_upper("t")).alias("v")).collect()]
     assert twice == once

@@ -150,15 +150,6 @@ def natural_key_warehouse(silver: Mapping[str, DataFrame]) -> LazyTables:
     return LazyTables(builders)
 
 
-def _rule_row(table: str, rule: str, column: str, count: Column) -> list[Column]:
-    return [
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        count.cast("bigint").alias("violations"),
-    ]
-
-
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     result = frames[0]
     for frame in frames[1:]:
