@@ -77,6 +77,24 @@ def max_key(table: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
+def max_keys(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Largest key of several tables (0 for an empty one), computed in one job.
+
+    ``tables`` maps a name to (table, key column).
+    """
+    if not tables:
+        return {}
+    parts = [
+        table.agg(F.max(F.col(quote_name(key)).cast("bigint")).alias("_max")).select(F.lit(name).alias("_name"), "_max")
+        for name, (table, key) in tables.items()
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = {row["_name"]: row["_max"] for row in union.collect()}
+    return {name: int(found.get(name) or 0) for name in tables}
+
+
 def anti_join_new_rows(batch: DataFrame, target: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Rows of ``batch`` whose natural key does not occur in ``target``.
 

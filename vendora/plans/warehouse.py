@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vendora.concurrency import run_together
 from vendora.frames import literal_rows
 from vendora.lazy import LazyTables
-from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_surrogate_keys, max_key
+from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_surrogate_keys, max_key, max_keys
 from vendora.plans.dimensions import dimension_candidates
 from vendora.plans.facts import build_fact_rows
 from vendora.plans.schema import DIMENSIONS, FACT_KEYS, FACT_SALES, WAREHOUSE_TABLES
@@ -166,7 +166,7 @@ def _surrogate_key(table: str) -> str:
 _PER_VALUE_RULES = ("primary_key", "unique")
 
 
-def _rule_records(table: str, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _rule_records(table: str, rows: DataFrame, stored: DataFrame | None, ceiling: int) -> DataFrame:
     """One record per (row, rule) of a table's new rows: rule, column, value and a violation flag.
 
     ``value`` is set for the per-value rules (``primary_key``, ``unique``)
@@ -177,8 +177,8 @@ def _rule_records(table: str, rows: DataFrame, stored: DataFrame | None) -> Data
     key = _surrogate_key(table)
     natural = DIMENSIONS[table].natural_key if table in DIMENSIONS else None
     no_value = F.lit(None).cast("string")
-    # Stored keys start at 1, so a largest stored key of 0 means nothing is stored.
-    ceiling = max_key(stored, key) if stored is not None and key in stored.columns else 0
+    # Stored keys start at 1, so a largest stored key (``ceiling``) of 0 means
+    # nothing is stored.
     records: list[tuple[str, str, Column, Column]] = []
     if key in rows.columns:
         records.append(("not_null", key, no_value, F.col(key).isNull()))
@@ -258,7 +258,16 @@ def check_star_constraints(candidates: dict[str, DataFrame], loaded: dict[str, D
     count.
     """
     spark = next(iter({**loaded, **candidates}.values())).sparkSession
-    records = [_rule_records(table, rows, loaded.get(table)) for table, rows in candidates.items()]
+    ceilings = max_keys(
+        {
+            table: (loaded[table], _surrogate_key(table))
+            for table in candidates
+            if table in loaded and _surrogate_key(table) in loaded[table].columns
+        }
+    )
+    records = [
+        _rule_records(table, rows, loaded.get(table), ceilings.get(table, 0)) for table, rows in candidates.items()
+    ]
     results: list[DataFrame] = []
     if records:
         per_value = _union_all(records).groupBy("table_name", "rule", "column_name", "value").agg(
@@ -296,16 +305,20 @@ def _ensure_valid(candidates: dict[str, DataFrame], loaded: dict[str, DataFrame]
         raise ConstraintViolation(violations)
 
 
-def dimension_batch(candidates: DataFrame, loaded: DataFrame, dimension_name: str) -> DataFrame:
+def dimension_batch(
+    candidates: DataFrame, loaded: DataFrame, dimension_name: str, start_after: int | None = None
+) -> DataFrame:
     """New rows for one dimension: unseen natural keys, keyed after the current maximum.
 
     A candidate whose natural key is already loaded is ignored even if its
     attributes changed.  New keys are ``max(existing key, 0) + rank`` of the
-    natural key among the new ones.
+    natural key among the new ones; ``start_after`` passes that maximum when
+    it is already known.
     """
     dim = DIMENSIONS[dimension_name]
     new_rows = anti_join_new_rows(candidates, loaded, [dim.natural_key])
-    return key_dimension(new_rows, dimension_name, start_after=max_key(loaded, dim.key))
+    start = max_key(loaded, dim.key) if start_after is None else start_after
+    return key_dimension(new_rows, dimension_name, start_after=start)
 
 
 def load_dimension(spark: SparkSession, dimension_name: str, candidates: DataFrame, root: str) -> int:
@@ -325,8 +338,12 @@ def load_dimensions(spark: SparkSession, silver: dict[str, DataFrame], root: str
     """
     loaded = read_warehouse(spark, root)
     candidates = dimension_candidates(silver)
+    starts = max_keys({name: (loaded[name], dim.key) for name, dim in DIMENSIONS.items()})
     batches = run_together(
-        {name: (lambda name=name, rows=rows: dimension_batch(rows, loaded[name], name)) for name, rows in candidates.items()}
+        {
+            name: (lambda name=name: dimension_batch(candidates[name], loaded[name], name, starts[name]))
+            for name in DIMENSIONS
+        }
     )
     _ensure_valid(batches, {name: loaded[name] for name in DIMENSIONS})
     return run_together(
