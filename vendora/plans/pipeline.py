@@ -13,6 +13,7 @@ added twice.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -27,6 +28,8 @@ from vendora.sources.silver import read_silver, silver_path, write_silver
 from vendora.sources.snapshots import ingest_datasets, ingest_report, read_latest_snapshots
 from vendora.sources.tables import RAW_TABLES
 
+log = logging.getLogger(__name__)
+
 # The export files a full load reads, one per raw table.
 DEFAULT_MANIFEST = tuple(f"{name}.csv" for name in RAW_TABLES)
 
@@ -69,6 +72,7 @@ def build_silver_tables(
     def clean_one(name: str) -> WrittenTable:
         cleaner, sources = cleaning.SILVER_TABLES[name]
         rows = write_silver(cleaner(*[bronze[s] for s in sources]), silver_root, name)
+        log.info("silver %s: %d rows written to %s", name, rows, silver_path(silver_root, name))
         return WrittenTable("silver", name, silver_path(silver_root, name), rows)
 
     done = run_together({name: (lambda name=name: clean_one(name)) for name in chosen})
@@ -83,6 +87,8 @@ def silver_counts(spark: SparkSession, written: list[WrittenTable]) -> DataFrame
 def ingest(spark: SparkSession, where: Locations, date: str, manifest: Iterable[str] = DEFAULT_MANIFEST) -> LoadResult:
     """Ingest the day's exports into bronze snapshots (declared raw schemas)."""
     records = ingest_datasets(spark, where.raw, manifest, where.bronze, date, RAW_SCHEMAS)
+    for r in records:
+        log.info("bronze %s %s: %s", r.table_name, r.ingestion_date, r.row_count if r.status == "loaded" else r.status)
     written = [WrittenTable("bronze", r.table_name, r.path, r.row_count) for r in records if r.status == "loaded"]
     return LoadResult(ingested=ingest_report(spark, records), written=written)
 
@@ -97,8 +103,9 @@ def clean_to_silver(spark: SparkSession, where: Locations, tables: Iterable[str]
 def load_gold(spark: SparkSession, where: Locations, fact_mode: str = warehouse.NEW_ORDERS) -> None:
     """Load dimensions, then the fact, from the written silver tables."""
     silver = read_silver(spark, where.silver, cleaning.SILVER_TABLES)
-    warehouse.load_dimensions(spark, silver, where.gold)
-    warehouse.load_fact_sales(spark, silver, where.gold, fact_mode)
+    for name, rows in warehouse.load_dimensions(spark, silver, where.gold).items():
+        log.info("%s: %d new rows", name, rows)
+    log.info("fact_sales: %d new rows", warehouse.load_fact_sales(spark, silver, where.gold, fact_mode))
 
 
 def run_full_load(
