@@ -113,3 +113,19 @@ def test_fact_rows_keep_unknown_natural_keys_with_null_keys(spark, silver):
     gold = warehouse.first_load(silver)
     o3 = gold["fact_sales"].where("order_id = 'o3'").first()
     assert o3.customer_key is None and o3.seller_key is None and o3.product_key == 3
+
+
+def test_loaded_keys_do_not_depend_on_partitioning(spark, silver, workdir):
+    original = spark.conf.get("spark.sql.shuffle.partitions")
+    contents = []
+    try:
+        for partitions in ("2", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            root = f"{workdir}/p{partitions}"
+            warehouse.create_star_schema(spark, root)
+            warehouse.load_dimensions(spark, silver, root)
+            warehouse.load_fact_sales(spark, silver, root)
+            contents.append(_contents(spark, root))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", original)
+    assert contents[0] == contents[1]

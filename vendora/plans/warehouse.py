@@ -24,14 +24,15 @@ from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_s
 from vendora.plans.dimensions import dimension_candidates
 from vendora.plans.facts import build_fact_rows
 from vendora.plans.schema import DIMENSIONS, FACT_KEYS, FACT_SALES, WAREHOUSE_TABLES
+from vendora.scratch import materialize
 from vendora.sources.writes import write_counted
 
 # Fact loading modes: skip orders already loaded, or append everything again.
 NEW_ORDERS = "new_orders"
 APPEND_ALL = "append"
 
-# Order in which fact rows are numbered inside each partition: every column,
-# so identical rows (two units of a product) are the only ties.
+# Order in which fact rows are numbered: every column, so identical rows (two
+# units of a product) are the only ties.
 FACT_ORDER = [f.name for f in FACT_SALES.fields if f.name != "order_item_sk"]
 
 # Longest text allowed per column; trailing spaces beyond the limit do not count.
@@ -101,11 +102,14 @@ def resolve_surrogate_keys(fact_rows: DataFrame, dimensions: dict[str, DataFrame
 def number_fact_rows(resolved: DataFrame, start_after: int = 0) -> DataFrame:
     """Give resolved fact rows contiguous ``order_item_sk`` values after ``start_after``.
 
-    The fact has no natural order to rank by, so rows are numbered inside the
-    partitioning the fact build already has (hash on ``order_id``), sorted by
-    all columns; no range shuffle re-runs the build to sample it.
+    Rows are ranked by all their columns, so the keys depend only on the data
+    (not on partitioning); identical rows, two units of a product, are the
+    only ties and get consecutive keys.  The rows are stored once before
+    ranking, so the range partitioner samples stored rows instead of running
+    the fact build a second time.
     """
-    keyed = assign_surrogate_keys(resolved, FACT_ORDER, "order_item_sk", start_after=start_after, ranked=False)
+    staged = materialize(resolved, "fact-batch")
+    keyed = assign_surrogate_keys(staged, FACT_ORDER, "order_item_sk", start_after=start_after)
     return keyed.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SALES.fields])
 
 
