@@ -15,16 +15,20 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating one only for local sessions."""
-    context = spark.sparkContext
-    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except PySparkNotImplementedError:
+        context = None
+    root = (context.getCheckpointDir() if context is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage "
             "that every executor can read and write"
