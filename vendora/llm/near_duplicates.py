@@ -179,9 +179,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     members = materialize(met.join(different, "bucket").select("bucket", "blocks", "doc_id"), "bucket-members")
 
     wanted = members.select("doc_id").distinct()
-    full = materialize(documents.join(wanted, "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary"), "full-sets")
+    # sort-merge joins at every size: texts and sets are far too large to be met by a broadcast when the input grows
+    full = materialize(documents.join(wanted.hint("merge"), "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary"), "full-sets")
     own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")).cast("int")
-    tiles = members.join(full, "doc_id").select(
+    tiles = members.join(full.hint("merge"), "doc_id").select(
         "bucket", "doc_id", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     )
 
