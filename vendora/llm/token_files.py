@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_BYTES = 1 << 16
 DICTIONARY_BYTES = 1 << 16
 
+#: A sign with one id of its own that hardly any text holds.
+MARK = "\x01"
+
+_ASCII_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+
 INDEX_SCHEMA = "doc_id long, file string, part int, offset long, bytes long, n_tokens long, before long, width int, dictionary string"
 
 
@@ -42,17 +48,38 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
+        (self.mark_id,) = self.library.encode(MARK, add_special_tokens=False).ids
+        self.folds_case = self.library.encode("Ab").ids == self.library.encode("aB").ids
         self.words = WordIds(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
-        return np.array([i for word in ids for i in word], np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
+        """Encode many words in one text, with a mark after each that no word holds; its id parts them."""
+        marked = np.array([MARK in word for word in words])
+        if marked.any():
+            alone = [self.library.encode(words[i], add_special_tokens=False).ids for i in np.flatnonzero(marked)]
+            ids, counts = self._encode_words([word for word in words if MARK not in word])
+            all_counts = np.zeros(len(words), np.int64)
+            all_counts[~marked], all_counts[marked] = counts, [len(i) for i in alone]
+            all_ids, is_marked = np.zeros(int(all_counts.sum()), np.int64), np.repeat(marked, all_counts)
+            all_ids[~is_marked], all_ids[is_marked] = ids, np.concatenate(alone)
+            return all_ids, all_counts
+        text = f" {MARK} ".join([*words, ""])
+        ids = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.flatnonzero(ids == self.mark_id)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Each text's ids and then ``end_id``; NULL counts as an empty text."""
         for part in text_slices(texts):
-            ids, counts = self.words(part.data, part.starts, part.ends)
-            ends = np.concatenate([[0], np.cumsum(counts)])[part.word_bounds[1:]]
+            # a full stop or comma after a letter is a word of its own to the tokenizer; apart, fewer words are new
+            sign = np.isin(part.data[part.ends - 1], [ord("."), ord(",")]) & _ASCII_LETTER[part.data[part.ends - 2]]
+            sign &= part.ends - part.starts > 1
+            starts = np.sort(np.concatenate([part.starts, part.ends[sign] - 1]))
+            ends = np.sort(np.concatenate([part.ends - sign, part.ends[sign]]))
+            # the tokenizer ignores case, but for the names of its special tokens
+            plain = self.folds_case and b"<|" not in part.data.tobytes()
+            ids, counts = self.words(part.data, starts, ends, fold_case=plain)
+            ends = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, part.bounds[1:])]
             ids = np.insert(ids, ends, end_id)
             yield from np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])
 
@@ -140,7 +167,8 @@ def read_token_files(spark: SparkSession, folder: str, where: str | None = None)
     files = index.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("files_before"))
-    wanted = index.filter(where) if where else index
+    # the index is placed before it is read from, so that ids are never shuffled
+    wanted = (index.filter(where) if where else index).join(starts, "part").sortWithinPartitions("part", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
@@ -170,10 +198,8 @@ def read_token_files(spark: SparkSession, folder: str, where: str | None = None)
                 frame, at = source.read(size), offset + size
                 ids = np.frombuffer(decompressors[dictionary].decompress(frame), f"<u{width}")
                 out.append(ids.astype("<u4").tobytes())
-            rows = batch.select(["doc_id", "part", "before", "n_tokens"])
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(out, pa.binary())], [*rows.schema.names, "ids"])
+            start = pa.compute.add(batch["files_before"], batch["before"])
+            columns = [batch["doc_id"], start, batch["n_tokens"], pa.array(out, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    found = wanted.mapInArrow(read, "doc_id long, part int, before long, n_tokens long, ids binary")
-    return found.join(starts, "part").select(
-        "doc_id", (F.col("files_before") + F.col("before")).alias("start"), "n_tokens", "ids"
-    )
+    return wanted.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

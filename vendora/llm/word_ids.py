@@ -15,7 +15,7 @@ import numpy as np
 from vendora.llm.words import span_hashes
 
 #: Distinct words kept in a worker's memory; the cache starts anew beyond it.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
 
 
 class WordIds:
@@ -30,9 +30,15 @@ class WordIds:
         self.starts = self.counts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words at ``starts`` to ``ends`` of ``data``, in order, and each word's count."""
-        distinct, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    def __call__(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at ``starts`` to ``ends`` of ``data``, in order, and each word's count.
+
+        With ``fold_case`` words that differ in the case of A-Z only count as equal.
+        """
+        hashes = span_hashes(data, starts, ends, fold_case)
+        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) + len(distinct) > CACHED_WORDS:
             self._clear()
         at = np.searchsorted(self.hashes, distinct)
