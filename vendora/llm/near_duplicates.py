@@ -208,9 +208,14 @@ def keep_one_of_each_group(documents: DataFrame, percent: int = 80) -> DataFrame
     Columns are unchanged.  Of rows with the same doc_id one stays, the first by
     text.  Rows without a doc_id all stay.
     """
-    dropped = near_duplicates(documents, percent).filter(~F.col("kept")).select("doc_id")
-    remaining = documents.join(materialize(dropped, "dropped"), "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy(F.coalesce("doc_id", F.monotonically_increasing_id() - (1 << 62))).orderBy("text"))
-    names = remaining.columns
-    numbered = remaining.select(F.struct(*names).alias("row"), place.alias("place"))
-    return numbered.filter("place = 1").select("row.*")
+    dropped = near_duplicates(documents, percent).filter(~F.col("kept")).select("doc_id").distinct()
+    remaining = documents.join(materialize(dropped, "dropped"), "doc_id", "left_anti").select(documents.columns)
+    repeated = documents.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    repeated = materialize(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return remaining
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    again = remaining.join(repeated, "doc_id", "left_semi").select(F.struct(*documents.columns).alias("row"), place.alias("place"))
+    return remaining.join(repeated, "doc_id", "left_anti").select(documents.columns).unionByName(
+        again.filter("place = 1").select("row.*")
+    )
