@@ -38,6 +38,8 @@ PLACES = BANDS * BAND_ROWS
 #: Sets and shingles of a tile come from two blocks of at most about this size.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2_000_000
+#: Signatures are made for sets of about so many shingles at once.
+DESCRIBED_SHINGLES = 100_000
 #: Columns of a 0/1 matrix held at once.
 MATRIX_COLUMNS = 4096
 
@@ -98,7 +100,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, shingles in enumerate(shingle_sets(batch["text"]), 1):
             held.append(shingles)
             total += len(shingles)
-            if total < 200_000 and i < len(batch):
+            if total < DESCRIBED_SHINGLES and i < len(batch):
                 continue
             sizes = np.fromiter(map(len, held), np.int64, len(held))
             keys = np.zeros((len(held), BANDS), np.int64)

@@ -28,7 +28,7 @@ from vendora.llm.word_ids import WordIds, spread
 
 BLANK = "▁"
 #: Texts handled at once inside a batch, by characters.
-SLICE_CHARACTERS = 1 << 21
+SLICE_CHARACTERS = 1 << 20
 #: A word of more symbols is merged with a heap: rounds over it would take quadratic time.
 LONG_WORD = 256
 
@@ -298,7 +298,7 @@ def decode_ids(rows: DataFrame, model: str) -> DataFrame:
         pieces = piece_model(model)
         for batch in batches:
             counts = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(batch["ids"]), 0)).astype(np.int64)
-            for part in _slices(counts, SLICE_CHARACTERS // 4):
+            for part in _slices(counts, SLICE_CHARACTERS // 2):
                 own = batch.slice(part.start, part.stop - part.start)
                 text = pieces.decode(np.asarray(own["ids"].flatten()), counts[part]).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([*own.columns, text], [*own.schema.names, "decoded"])

@@ -15,7 +15,7 @@ import numpy as np
 from vendora.llm.words import span_hashes
 
 #: Distinct words kept in a worker's memory; the cache starts anew beyond it.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 750_000
 
 
 class WordIds:

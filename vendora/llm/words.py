@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled on its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -35,15 +35,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _power_table(base: int, bits: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, np.uint64)
+@lru_cache(maxsize=2)
+def _power_table(base: int) -> np.ndarray:
+    steps = np.full(SLICE_BYTES + 1, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
 
 def _powers(base: np.uint64, count: int) -> np.ndarray:
-    return _power_table(int(base), max(22, count.bit_length()))[:count]
+    if count > SLICE_BYTES + 1:
+        steps = np.full(count, base, np.uint64)
+        steps[0] = 1
+        return np.cumprod(steps, dtype=np.uint64)
+    return _power_table(int(base))[:count]
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
