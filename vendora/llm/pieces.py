@@ -28,7 +28,7 @@ from vendora.llm.word_ids import WordIds, spread
 
 BLANK = "▁"
 #: Texts handled at once inside a batch, by characters.
-SLICE_CHARACTERS = 1 << 20
+SLICE_CHARACTERS = 1 << 19
 #: A word of more symbols is merged with a heap: rounds over it would take quadratic time.
 LONG_WORD = 256
 

@@ -70,7 +70,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Each text's ids and then ``end_id``; NULL counts as an empty text."""
-        for part in text_slices(texts):
+        for part in text_slices(texts, size=1 << 19):
             # a full stop or comma after a letter is a word of its own to the tokenizer; apart, fewer words are new
             sign = np.isin(part.data[part.ends - 1], [ord("."), ord(",")]) & _ASCII_LETTER[part.data[part.ends - 2]]
             sign &= part.ends - part.starts > 1
