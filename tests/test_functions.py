@@ -84,3 +84,13 @@ def test_money_total_does_not_depend_on_partitioning(spark):
         shuffled = df.repartition(partitions).orderBy(F.rand(partitions))
         results.add(tuple(sorted(tuple(r) for r in shuffled.groupBy("g").agg(money_total("v")).collect())))
     assert len(results) == 1
+
+
+def test_time_with_a_final_line_break_is_null(spark):
+    rows = spark.createDataFrame([("2022-01-02 03:04:05\n",)], "t string")
+    assert rows.select(timestamp_from_text("t")).first()[0] is None
+
+
+def test_an_amount_too_large_does_not_stop_a_total(spark):
+    rows = spark.createDataFrame([(1e34,), (2.5,)], "v double")
+    assert float(rows.agg(money_total("v")).first()[0]) == 2.5

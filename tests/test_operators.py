@@ -79,17 +79,16 @@ def test_lower_median_is_a_member_of_the_column(spark):
     assert lower_median(empty, "x").first().median is None
 
 
-@pytest.mark.parametrize("distinct_limit", [0, 1_000_000])
-def test_exact_median_both_ways_matches_brute_force(spark, distinct_limit):
+def test_exact_median_matches_brute_force(spark):
     rng = random.Random(11)
     for size in (1, 2, 7, 1000, 5001):
         values = [float(rng.randint(0, 300)) for _ in range(size)] + [None, float("nan")]
         df = spark.createDataFrame([(v,) for v in values], "x double")
         ordered = sorted(v for v in values if v is not None and v == v)
         expected = ordered[(len(ordered) + 1) // 2 - 1]
-        assert lower_median(df, "x", distinct_limit).first().median == expected
+        assert lower_median(df, "x").first().median == expected
     empty = spark.createDataFrame([(None,)], "x double")
-    assert lower_median(empty, "x", distinct_limit).first().median is None
+    assert lower_median(empty, "x").first().median is None
 
 
 def test_approx_median_is_within_one_percent_rank(spark):

@@ -26,6 +26,6 @@ def round_money(value: Column | str) -> Column:
 def money_total(value: Column | str) -> Column:
     """Aggregate: exact sum of an amount column, rounded to cents.
 
-    NULL amounts are ignored; the total is NULL when every amount is NULL.
+    NULL amounts and ones too large for an exact amount are ignored; the total is NULL when every amount is NULL.
     """
-    return round_money(F.sum(as_column(value).cast(SUM_TYPE)))
+    return round_money(F.sum(as_column(value).try_cast(SUM_TYPE)))

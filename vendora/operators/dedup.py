@@ -37,35 +37,21 @@ def dedup_by_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     ascending order of the remaining columns (NULLs last), so the result does
     not depend on row order or partitioning.  Columns and types are unchanged.
 
-    Most keys occur once, so rows are not all shuffled and sorted to find the
-    first one.  A hash aggregate counts rows per key (only the key columns
-    are read and shuffled); rows of keys seen once pass straight through, and
-    only rows of repeated keys - usually few, so Spark broadcasts them - go
-    through the ordered choice, itself combined inside each partition before
-    its shuffle.
+    It is one aggregation: the input is read once, and repeats are combined
+    inside each partition before the shuffle.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.distinct()
-    repeated = (
-        df.groupBy(*[quote_name(k) for k in keys])
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(*[F.col(quote_name(k)).alias(f"_key_{i}") for i, k in enumerate(keys)])
-    )
-    same_key = [F.col(quote_name(k)).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]
-    single = df.join(repeated, same_key, "left_anti")
-    several = df.join(repeated, same_key, "left_semi")
-    first = several.groupBy(*[quote_name(k) for k in keys]).agg(F.min(first_row_order(others)).alias("_first"))
+    first = df.groupBy(*[quote_name(k) for k in keys]).agg(F.min(first_row_order(others)).alias("_first"))
     position = {name: i for i, name in enumerate(others)}
-    chosen = first.select(
+    return first.select(
         *[
             F.col(quote_name(c)) if c in keys else F.col("_first").getField(f"value_{position[c]}").alias(c)
             for c in df.columns
         ]
     )
-    return single.unionByName(chosen)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

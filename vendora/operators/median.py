@@ -1,18 +1,8 @@
 """Medians and median imputation.
 
 The exact lower median is the smallest value with at least half of the
-values at or below it.  Spark computes it in two ways:
-
-* With few distinct values (five review scores, a few thousand weights),
-  ``percentile_disc`` keeps one count per distinct value, combined inside
-  each partition before the shuffle; the final merge in one task holds the
-  per-value counts only.  It is used when a first pass has measured the
-  number of distinct values under ``SINGLE_TASK_DISTINCT_LIMIT``.
-* Otherwise the per-value counts are range-partitioned by value and stored;
-  only the row count of each partition reaches the driver, which finds the
-  partition holding the median rank, and a running sum inside that one
-  partition finds the value.  No task ever holds more than one range
-  partition of the distinct values.
+values at or below it.  One method serves tables of every size, see
+``median_value``.
 
 ``approx_median`` uses the Greenwald-Khanna sketch of ``percentile_approx``.
 """
@@ -23,14 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendora.functions._columns import quote_name
-from vendora.scratch import materialize
 
 # Rank accuracy of the approximate median: the relative rank error is
 # 1 / APPROX_ACCURACY, far inside a 1% tolerance.
 APPROX_ACCURACY = 10_000
 
-# Most distinct values for which the exact median is merged in one task.
-SINGLE_TASK_DISTINCT_LIMIT = 100_000
+# The exact median looks for its value inside one of this many ranges of near-equal counts.
+RANGES = 200
 
 
 def _valid_values(column: str) -> Column:
@@ -39,50 +28,35 @@ def _valid_values(column: str) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def _distributed_lower_median(values: DataFrame) -> float | None:
-    """Exact lower median of ``_value`` without merging all distinct values in one task."""
-    spark = values.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = values.groupBy("_value").agg(F.count(F.lit(1)).alias("_n"))
-    ranged = materialize(
-        counts.repartitionByRange(partitions, "_value").withColumn("_part", F.spark_partition_id()),
-        "median-counts",
-    )
-    totals = sorted((r["_part"], r["_n"]) for r in ranged.groupBy("_part").agg(F.sum("_n").alias("_n")).collect())
-    total = sum(n for _, n in totals)
-    if total == 0:
-        return None
-    target = (total + 1) // 2
-    before = 0
-    chosen = totals[-1][0]
-    for part, n in totals:
-        if before + n >= target:
-            chosen = part
-            break
-        before += n
-    running = Window.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranged.where(F.col("_part") == chosen).select("_value", F.sum("_n").over(running).alias("_through"))
-    return within.where(F.col("_through") >= target - before).agg(F.min("_value")).first()[0]
-
-
-def median_value(df: DataFrame, column: str, distinct_limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> Column:
+def median_value(df: DataFrame, column: str) -> Column:
     """A scalar column holding the exact lower median of ``column``.
 
-    NULL and NaN values are ignored; with no value the median is NULL.  Below
-    ``distinct_limit`` distinct values it is a scalar subquery evaluated with
-    the query that uses it; above, it is computed by the distributed method
-    and returned as a literal.
+    NULL and NaN values are ignored; with no value the median is NULL.  It is a
+    scalar subquery: nothing runs before the query that uses it.
+
+    Approximate quantiles cut the values into ranges.  Counts per range tell
+    which one holds the median, and only that range's distinct values are
+    ordered, so no task meets all distinct values.
     """
     values = df.select(_valid_values(column).alias("_value")).where(F.col("_value").isNotNull())
-    distinct = values.agg(F.approx_count_distinct("_value", 0.05)).first()[0]
-    if distinct <= distinct_limit:
-        return values.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _value)")).scalar()
-    return F.lit(_distributed_lower_median(values)).cast("double")
+    shares = [i / RANGES for i in range(1, RANGES)]
+    cuts = values.agg(F.percentile_approx("_value", shares, APPROX_ACCURACY)).scalar()
+    below = F.size(F.filter("_cuts", lambda cut: cut < F.col("_value")))
+    counts = values.groupBy("_value").agg(F.count(F.lit(1)).alias("_n")).withColumn("_cuts", cuts)
+    counts = counts.select("_value", "_n", below.alias("_range"))
+    through = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = counts.groupBy("_range").agg(F.sum("_n").alias("_in_range"))
+    ranges = ranges.select("_range", "_in_range", F.sum("_in_range").over(through).alias("_to"), F.sum("_in_range").over(Window.partitionBy()).alias("_all"))
+    ranges = ranges.withColumn("_place", F.floor((F.col("_all") + 1) / 2) - (F.col("_to") - F.col("_in_range")))
+    chosen = ranges.where((F.col("_place") > 0) & (F.col("_place") <= F.col("_in_range"))).select("_range", "_place")
+    running = Window.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = counts.join(chosen, "_range").select("_value", "_place", F.sum("_n").over(running).alias("_through"))
+    return within.where(F.col("_through") >= F.col("_place")).agg(F.min("_value")).scalar()
 
 
-def lower_median(df: DataFrame, column: str, distinct_limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> DataFrame:
+def lower_median(df: DataFrame, column: str) -> DataFrame:
     """One row with the exact lower median of ``column`` as ``median``."""
-    return df.sparkSession.range(1).select(median_value(df, column, distinct_limit).alias("median"))
+    return df.sparkSession.range(1).select(median_value(df, column).alias("median"))
 
 
 def approx_median(df: DataFrame, column: str, accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -97,9 +71,9 @@ def approx_median(df: DataFrame, column: str, accuracy: int = APPROX_ACCURACY) -
     )
 
 
-def impute_median(df: DataFrame, column: str, distinct_limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> DataFrame:
+def impute_median(df: DataFrame, column: str) -> DataFrame:
     """Replace NULL and NaN in ``column`` by its exact lower median, as double.
 
     Rows and other columns are unchanged; an all-NULL column stays NULL.
     """
-    return df.withColumn(column, F.coalesce(_valid_values(column), median_value(df, column, distinct_limit)))
+    return df.withColumn(column, F.coalesce(_valid_values(column), median_value(df, column)))

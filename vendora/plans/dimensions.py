@@ -26,9 +26,9 @@ def date_rows(orders: DataFrame) -> DataFrame:
 
 
 def customer_rows(customers: DataFrame) -> DataFrame:
-    """Id, unique id, city and state of every silver customer, one row per id."""
+    """Id, unique id, city and state of every silver customer; silver has one row per id."""
     rows = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    return dedup_by_key(rows.where(F.col("customer_id").isNotNull()), ["customer_id"])
+    return rows.where(F.col("customer_id").isNotNull())
 
 
 def product_rows(products: DataFrame) -> DataFrame:
@@ -38,9 +38,9 @@ def product_rows(products: DataFrame) -> DataFrame:
 
 
 def seller_rows(sellers: DataFrame) -> DataFrame:
-    """Id, city and state of every silver seller, one row per id."""
+    """Id, city and state of every silver seller; silver has one row per id."""
     rows = sellers.select("seller_id", "seller_city", "seller_state")
-    return dedup_by_key(rows.where(F.col("seller_id").isNotNull()), ["seller_id"])
+    return rows.where(F.col("seller_id").isNotNull())
 
 
 def dimension_candidates(silver: Mapping[str, DataFrame]) -> LazyTables:

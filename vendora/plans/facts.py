@@ -37,7 +37,7 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
     return (
         payments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.sum(F.col("payment_value").cast(SUM_TYPE)).cast("double").alias("payment_value"))
+        .agg(F.sum(F.col("payment_value").try_cast(SUM_TYPE)).cast("double").alias("payment_value"))
     )
 
 

@@ -282,7 +282,7 @@ def check_star_constraints(candidates: dict[str, DataFrame], loaded: dict[str, D
         ).otherwise(F.lit(0))
         results.append(
             per_value.groupBy("table_name", "rule", "column_name").agg(
-                F.sum(repeated + F.col("_bad")).cast("bigint").alias("violations")
+                F.sum(F.greatest(repeated, F.col("_bad"))).cast("bigint").alias("violations")
             )
         )
     foreign = _foreign_key_checks(candidates, loaded)

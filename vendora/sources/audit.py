@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,21 +27,23 @@ def load_audit(spark: SparkSession, written: list[WrittenTable]) -> DataFrame:
     """One row per written table: layer, name, rows written and data bytes.
 
     Row counts come from the writes themselves.  Bytes are the total size of
-    the Parquet data files in each written folder, found by one distributed
-    listing of all folders (file contents are not read).
+    the Parquet data files in each written folder, listed folder by folder and
+    labelled by the table's place in the list, so any spelling of a path works.
+    File contents are not read.
     """
     counts = literal_rows(
         spark,
-        [(w.layer, w.table_name, w.path.rstrip("/"), w.row_count) for w in written],
-        "layer string, table_name string, folder string, row_count bigint",
+        [(i, w.layer, w.table_name, w.row_count) for i, w in enumerate(written)],
+        "place int, layer string, table_name string, row_count bigint",
     )
     if not written:
         return counts.select("layer", "table_name", "row_count", F.lit(0).cast("bigint").alias("bytes"))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load([w.path for w in written])
-    sizes = files.select(
-        F.regexp_replace(F.regexp_extract("path", r"^(.*)/[^/]+$", 1), r"^file:", "").alias("folder"),
-        "length",
-    ).groupBy("folder").agg(F.sum("length").alias("bytes"))
-    normalized = counts.withColumn("folder", F.regexp_replace("folder", r"^file:", ""))
-    joined = normalized.join(sizes, "folder", "left")
-    return joined.select("layer", "table_name", "row_count", F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"))
+    files = [
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .load(w.path)
+        .select(F.lit(i).alias("place"), "length")
+        for i, w in enumerate(written)
+    ]
+    sizes = reduce(DataFrame.unionByName, files).groupBy("place").agg(F.sum("length").alias("bytes"))
+    return counts.join(sizes, "place", "left").select("layer", "table_name", "row_count", "bytes")

@@ -26,12 +26,17 @@ NULL_TOKENS = ("NA", "null")
 # Inferred types, tried in this order.
 _INFERRED = ("bigint", "double", "boolean")
 
+_NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 _BYTE_ORDER_MARK = "﻿"
 
 
 def _parses(value, kind: str):
     if kind == "boolean":
         return F.lower(F.trim(value)).isin("true", "false")
+    if kind == "double":
+        # the cast alone would also take type suffixes, as in 1d
+        return value.rlike(_NUMBER_PATTERN) & value.try_cast(kind).isNotNull()
     return value.try_cast(kind).isNotNull()
 
 
