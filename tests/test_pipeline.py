@@ -11,6 +11,7 @@ from tests.fixture_data import RAW
 from vendora.plans import pipeline, warehouse
 from vendora.plans.pipeline import Locations
 from vendora.plans.schema import RAW_SCHEMAS
+from vendora.scratch import checkpoint_root
 
 
 def write_fixture_exports(folder: str) -> list[str]:
@@ -76,8 +77,13 @@ def test_resumed_run_equals_an_uninterrupted_one(spark, workdir, stop_after):
         pipeline.clean_to_silver(spark, stopped)
         silver = pipeline.read_silver(spark, stopped.silver, pipeline.cleaning.SILVER_TABLES)
         warehouse.load_dimensions(spark, silver, stopped.gold)
+    finished = {name: os.listdir(f"{stopped.silver}/{name}") for name in os.listdir(stopped.silver) if name[0] not in "._"}
+    assert len(finished) >= 5
+    left_before = os.listdir(checkpoint_root(spark).removeprefix("file:"))
     pipeline.run_full_load(spark, stopped, "2024-01-01", manifest)
     assert _gold(spark, stopped) == _gold(spark, clean)
+    assert {name: os.listdir(f"{stopped.silver}/{name}") for name in finished} == finished
+    assert os.listdir(checkpoint_root(spark).removeprefix("file:")) == left_before
 
 
 def test_command_line_load_and_report(spark, workdir, capsys):

@@ -128,3 +128,14 @@ def test_load_audit_counts_rows_and_bytes(spark, workdir):
     found = {r.table_name: (r.layer, r.row_count, r.bytes) for r in audit.collect()}
     assert found["numbers"][:2] == ("silver", 100) and found["numbers"][2] > 0
     assert found["nothing"][1] == 0
+
+
+def test_changed_exports_are_read_by_column_name(spark, workdir):
+    from vendora.plans.schema import RAW_SCHEMAS
+
+    path = f"{workdir}/sellers.csv"
+    with open(path, "w") as handle:
+        handle.write("remark,seller_state,seller_id\n1d,SP,a\n")
+    df = read_csv_export(spark, path, RAW_SCHEMAS["sellers"], multi_line=False)
+    assert df.columns == ["seller_id", "seller_state", "remark"]
+    assert [tuple(r) for r in df.collect()] == [("a", "SP", "1d")]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 T = TypeVar("T")
@@ -28,5 +29,5 @@ def run_together(tasks: dict[str, Callable[[], T]], max_jobs: int = MAX_CONCURRE
     if len(tasks) <= 1:
         return {name: task() for name, task in tasks.items()}
     with ThreadPoolExecutor(max_workers=min(max_jobs, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        futures = {name: pool.submit(copy_context().run, task) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}

@@ -20,7 +20,7 @@ from vendora.operators.joins import lookup_translate
 from vendora.operators.keys import align_to_target, assign_surrogate_keys
 from vendora.operators.median import approx_median, impute_median
 from vendora.operators.nulls import cast_doubles, drop_null_keys, parse_timestamps
-from vendora.plans import cleaning, dimensions, facts, reports, warehouse
+from vendora.plans import cleaning, dimensions, facts, order_reports, reports, warehouse
 from vendora.plans.schema import DIM_SELLER
 from vendora.sources.tables import read_table, read_tables
 
@@ -358,3 +358,30 @@ def sales_by_state_city_orders_once(spark: SparkSession, folder: str) -> DataFra
 def top_sellers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Ten sellers with the highest item price totals, with their state and items sold."""
     return reports.top_sellers_by_revenue(_warehouse(spark, folder))
+
+
+# Reports on silver tables.
+
+
+def delivery_performance_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """How many delivered orders came late, and by how many days, per customer state."""
+    silver = _silver(spark, folder)
+    return order_reports.delivery_performance_by_state(silver["orders"], silver["customers"])
+
+
+def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments and their total per month of purchase and payment type."""
+    silver = _silver(spark, folder)
+    return order_reports.payment_mix_by_month(silver["orders"], silver["payments"])
+
+
+def repeat_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers, and buyers with more than one order, per month of purchase."""
+    silver = _silver(spark, folder)
+    return order_reports.repeat_buyers_by_month(silver["orders"], silver["customers"])
+
+
+def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's first-time buyers who order again, by months since then."""
+    silver = _silver(spark, folder)
+    return order_reports.buyer_retention(silver["orders"], silver["customers"])

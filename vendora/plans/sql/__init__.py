@@ -3,7 +3,8 @@
 Each ``<job>.sql`` file states one job's result over the raw tables,
 registered as views under their table names.  A file whose first line reads
 ``-- with: silver`` (or ``-- with: silver, warehouse``) builds on the shared
-common table expressions in ``silver.sql`` and ``warehouse.sql``.  The test
+common table expressions in ``silver.sql`` and ``warehouse.sql``; a final
+comma says that the file goes on with expressions of its own.  The test
 suite runs each statement on DuckDB and compares it with the Spark job.
 """
 
@@ -26,7 +27,7 @@ def expected_sql(name: str) -> str:
     first = text.splitlines()[0] if text else ""
     if not first.startswith("-- with:"):
         return text
-    shared = [part.strip() for part in first[len("-- with:"):].split(",")]
+    shared = [part.strip() for part in first[len("-- with:"):].split(",") if part.strip()]
     ctes = ",\n".join((_FOLDER / f"{part}.sql").read_text().strip() for part in shared)
     body = "\n".join(text.splitlines()[1:])
-    return f"WITH\n{ctes}\n{body}"
+    return f"WITH\n{ctes}{',' if first.endswith(',') else ''}\n{body}"

@@ -24,7 +24,7 @@ from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_s
 from vendora.plans.dimensions import dimension_candidates
 from vendora.plans.facts import build_fact_rows
 from vendora.plans.schema import DIMENSIONS, FACT_KEYS, FACT_SALES, WAREHOUSE_TABLES
-from vendora.scratch import materialize
+from vendora.scratch import materialize, temporary_copies
 from vendora.sources.writes import write_counted
 
 # Fact loading modes: skip orders already loaded, or append everything again.
@@ -325,6 +325,7 @@ def dimension_batch(
     return key_dimension(new_rows, dimension_name, start_after=start)
 
 
+@temporary_copies()
 def load_dimension(spark: SparkSession, dimension_name: str, candidates: DataFrame, root: str) -> int:
     """Insert one dimension's unseen natural keys after validating them; returns rows added."""
     path = table_path(root, dimension_name)
@@ -334,6 +335,7 @@ def load_dimension(spark: SparkSession, dimension_name: str, candidates: DataFra
     return write_counted(batch, path, "append")
 
 
+@temporary_copies()
 def load_dimensions(spark: SparkSession, silver: dict[str, DataFrame], root: str) -> dict[str, int]:
     """Insert unseen natural keys of the four dimensions; never change loaded rows.
 
@@ -356,6 +358,7 @@ def load_dimensions(spark: SparkSession, silver: dict[str, DataFrame], root: str
     )
 
 
+@temporary_copies()
 def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str, mode: str = NEW_ORDERS) -> int:
     """Build the fact from silver, resolve keys, number new rows and append them.
 

@@ -14,10 +14,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
+from vendora.folders import remove_folder
+
+_handed_out: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch_paths", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating one only for local sessions."""
@@ -39,7 +46,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    handed_out = _handed_out.get()
+    if handed_out is not None:
+        handed_out.append((spark, path))
+    return path
+
+
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Remove what is written to new scratch paths inside the block, or decorated function, when it ends.
+
+    For work that has stored its results elsewhere by then; a DataFrame that
+    is returned lazily still needs its copies.
+    """
+    paths: list[tuple[SparkSession, str]] = []
+    token = _handed_out.set(paths)
+    try:
+        yield
+    finally:
+        _handed_out.reset(token)
+        for spark, path in paths:
+            remove_folder(spark, path)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -16,8 +16,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
+from vendora.frames import literal_rows
 from vendora.functions._columns import quote_name
 
 # Field texts read as NULL, besides the empty field.
@@ -81,15 +82,11 @@ def read_csv_text(
     path: str,
     null_tokens: Iterable[str] = NULL_TOKENS,
     multi_line: bool = True,
-    columns: list[str] | None = None,
 ) -> DataFrame:
     """All columns of a headed CSV export as text, NULL tokens turned into NULL.
 
     ``multi_line`` allows line breaks inside quoted fields; it makes each
-    file one task, so large exports should be split into many files.  When
-    ``columns`` is given the header must name exactly those columns in that
-    order (Spark checks it while reading); no pass over the file is needed
-    to learn the header.
+    file one task, so large exports should be split into many files.
     """
     reader = (
         spark.read.option("header", True)
@@ -98,11 +95,7 @@ def read_csv_text(
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
     )
-    if columns is not None:
-        text_schema = StructType([StructField(name, StringType()) for name in columns])
-        raw = reader.schema(text_schema).option("enforceSchema", False).csv(path)
-    else:
-        raw = reader.csv(path)
+    raw = reader.csv(path)
     renamed = {c: c.lstrip(_BYTE_ORDER_MARK) for c in raw.columns if c.startswith(_BYTE_ORDER_MARK)}
     if renamed:
         raw = raw.withColumnsRenamed(renamed)
@@ -124,19 +117,22 @@ def read_csv_export(
     null_tokens: Iterable[str] = NULL_TOKENS,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read a headed CSV export into typed rows, columns in file order.
-
-    With ``schema`` the file must have exactly its columns, in its order;
-    they get its types (text that does not parse becomes NULL).  Without it,
-    types are inferred over the whole file.  A header-only file gives zero
-    rows with the header's columns.
+    """Read a headed CSV export into typed rows.
+
+    With ``schema`` columns are matched by name: declared ones come first, in
+    declared order and type (text that does not parse becomes NULL), added
+    ones follow as text, and ones that the file lacks are absent.  A file
+    without a header gives no rows.  Without ``schema`` the columns keep the
+    file's order and types are inferred over the whole file.  A header-only
+    file gives zero rows with the header's columns.
     """
-    if schema is not None:
-        text = read_csv_text(spark, path, null_tokens, multi_line, [f.name for f in schema.fields])
-        return text.select(*[_typed(F.col(quote_name(f.name)), f.dataType).alias(f.name) for f in schema.fields])
     text = read_csv_text(spark, path, null_tokens, multi_line)
-    declared = {}
-    undeclared = [c for c in text.columns if c not in declared]
-    inferred = infer_column_types(text, undeclared) if undeclared else {}
-    types = {**inferred, **declared}
-    return text.select(*[_typed(F.col(quote_name(c)), types[c]).alias(c) for c in text.columns])
+    if schema is None:
+        types = infer_column_types(text, text.columns)
+        order = text.columns
+    elif not text.columns:
+        return literal_rows(spark, [], schema)
+    else:
+        types = {f.name: f.dataType for f in schema.fields}
+        order = [c for c in types if c in text.columns] + [c for c in text.columns if c not in types]
+    return text.select(*[_typed(F.col(quote_name(c)), types.get(c, "string")).alias(c) for c in order])

@@ -8,7 +8,7 @@ Readers use each table's newest snapshot.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vendora.concurrency import run_together
+from vendora.folders import entry_names, path_exists
 from vendora.frames import literal_rows
 from vendora.lazy import LazyTables
 from vendora.sources.csv import NULL_TOKENS, read_csv_export
@@ -27,9 +28,6 @@ log = logging.getLogger(__name__)
 SNAPSHOT_PREFIX = "ingestion_date="
 INGESTION_COLUMN = "_ingestion_date"
 
-# Table name and date of a data file path inside a bronze root.
-_SNAPSHOT_FILE = r"/([^/]+)/ingestion_date=([^/]+)/[^/]+$"
-
 
 def snapshot_path(root: str, table: str, date: str) -> str:
     """Folder of one table's snapshot for one day."""
@@ -46,41 +44,27 @@ def write_snapshot(df: DataFrame, root: str, table: str, date: str) -> int:
     return write_counted(df, snapshot_path(root, table, date), "overwrite")
 
 
-def list_snapshots(spark: SparkSession, root: str, tables: Iterable[str] | None = None) -> DataFrame:
-    """Every (table_name, ingestion_date) that has a snapshot under ``root``.
+def newest_snapshot(spark: SparkSession, root: str, table: str) -> str | None:
+    """Date of a table's newest finished snapshot, from the names of its folders.
 
-    One distributed listing of the data files (their contents are not read);
-    entries not named ``ingestion_date=*`` are ignored.
+    Entries not named ``ingestion_date=*`` are ignored, and so is a snapshot
+    whose write did not finish: Spark marks finished ones with ``_SUCCESS``.
     """
-    pattern = f"{root.rstrip('/')}/*/{SNAPSHOT_PREFIX}*"
-    try:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(pattern)
-    except AnalysisException:
-        return literal_rows(spark, [], "table_name string, ingestion_date string")
-    found = files.select(
-        F.regexp_extract("path", _SNAPSHOT_FILE, 1).alias("table_name"),
-        F.regexp_extract("path", _SNAPSHOT_FILE, 2).alias("ingestion_date"),
-    ).distinct()
-    if tables is not None:
-        found = found.where(F.col("table_name").isin(list(tables)))
-    return found
+    names = entry_names(spark, f"{root.rstrip('/')}/{table}")
+    for date in sorted((n[len(SNAPSHOT_PREFIX) :] for n in names if n.startswith(SNAPSHOT_PREFIX)), reverse=True):
+        if path_exists(spark, f"{snapshot_path(root, table, date)}/_SUCCESS"):
+            return date
+    return None
 
 
 def latest_snapshot_dates(spark: SparkSession, root: str, tables: Iterable[str]) -> dict[str, str]:
     """Newest snapshot date of each requested table.
 
     Raises ``FileNotFoundError`` naming every requested table that has no
-    snapshot.  Only one row per table reaches the driver.
+    snapshot.
     """
-    tables = list(tables)
-    newest = (
-        list_snapshots(spark, root, tables)
-        .groupBy("table_name")
-        .agg(F.max("ingestion_date").alias("ingestion_date"))
-        .collect()
-    )
-    dates = {row.table_name: row.ingestion_date for row in newest}
-    missing = [t for t in tables if t not in dates]
+    dates = {table: newest_snapshot(spark, root, table) for table in tables}
+    missing = [table for table, date in dates.items() if date is None]
     if missing:
         raise FileNotFoundError(f"no bronze snapshot under {root} for table(s): {', '.join(missing)}")
     return dates
@@ -120,6 +104,7 @@ def ingest_datasets(
     date: str,
     schemas: dict[str, StructType] | None = None,
     null_tokens: Iterable[str] = NULL_TOKENS,
+    multi_line: Container[str] | None = None,
 ) -> list[IngestRecord]:
     """Ingest each manifest file into that day's bronze snapshot of its table.
 
@@ -128,13 +113,15 @@ def ingest_datasets(
     ``_ingestion_date``.  A missing file is logged and reported as
     ``missing``; a header-only file still replaces the day's folder with
     zero rows.  ``schemas`` optionally declares column types per table.
+    ``multi_line`` names the tables whose texts hold line breaks (default:
+    all); files of the others are read by many tasks.
     The files are ingested by concurrent jobs.
     """
     def ingest_one(file_name: str) -> IngestRecord:
         table = file_name.rsplit(".", 1)[0]
         source = f"{raw_dir.rstrip('/')}/{file_name}"
         try:
-            rows = read_csv_export(spark, source, (schemas or {}).get(table), null_tokens)
+            rows = read_csv_export(spark, source, (schemas or {}).get(table), null_tokens, multi_line is None or table in multi_line)
         except AnalysisException as error:
             if "PATH_NOT_FOUND" not in str(error):
                 raise

@@ -1,5 +1,5 @@
 """Incremental processing of newly arrived bronze snapshots."""
 
-from vendora.streaming.incremental import new_snapshot_tables, process_new_snapshots
+from vendora.streaming.incremental import process_new_snapshots
 
-__all__ = ["new_snapshot_tables", "process_new_snapshots"]
+__all__ = ["process_new_snapshots"]

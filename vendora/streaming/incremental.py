@@ -1,83 +1,54 @@
-"""Rebuild only the silver tables whose bronze input gained a snapshot.
+"""Rebuild only the silver tables whose bronze input has a newer day.
 
-Each bronze table is watched by a Structured Streaming file source run with
-an ``availableNow`` trigger: it processes the snapshot files that arrived
-since the previous run and stops.  The stream's checkpoint, kept under a
-state folder on shared storage, is the record of what was processed, so a
-run after a crash neither skips nor repeats a snapshot.
-
-The stream only detects arrivals; it does not read the rows.  A silver table
-whose inputs gained a file (a new day, or a day written again) is rebuilt
-from its inputs' newest snapshots, exactly as a full run would build it.
-Silver tables whose inputs did not change keep their content.
+A record under a state folder on shared storage holds the days already
+processed.  A day enters it after the silver tables made from it are written,
+so a run that fails part way is made good by the next.  Writing an old day's
+snapshot again changes nothing here; a full load takes it in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.concurrency import run_together
 from vendora.frames import literal_rows
 from vendora.plans import cleaning
 from vendora.plans.pipeline import SILVER_COUNT_SCHEMA, build_silver_tables
 from vendora.sources.silver import silver_path
-from vendora.sources.snapshots import latest_snapshot_dates, list_snapshots, snapshot_path
-
+from vendora.sources.snapshots import latest_snapshot_dates, newest_snapshot, snapshot_path
 
-def new_snapshot_tables(spark: SparkSession, bronze_root: str, state_root: str, tables: Iterable[str]) -> set[str]:
-    """Bronze tables that received snapshot files since the previous call.
-
-    One ``availableNow`` stream per table, each with its own checkpoint under
-    ``state_root``; the streams run concurrently.  Tables without any
-    snapshot are skipped.
-    """
-    tables = list(tables)
-    newest = (
-        list_snapshots(spark, bronze_root, tables)
-        .groupBy("table_name")
-        .agg(F.max("ingestion_date").alias("ingestion_date"))
-        .collect()
-    )
-    arrived: dict[str, bool] = {}
+RECORD_SCHEMA = "table_name string, ingestion_date string"
 
-    def watch(table: str, date: str) -> bool:
-        schema = spark.read.parquet(snapshot_path(bronze_root, table, date)).schema
-        seen: list[int] = []
-        query = (
-            spark.readStream.schema(schema)
-            .option("pathGlobFilter", "*.parquet")
-            .parquet(f"{bronze_root.rstrip('/')}/{table}")
-            .writeStream.foreachBatch(lambda batch, batch_id: seen.append(batch_id))
-            .option("checkpointLocation", f"{state_root.rstrip('/')}/{table}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        return bool(seen)
 
-    arrived = run_together({row.table_name: (lambda row=row: watch(row.table_name, row.ingestion_date)) for row in newest})
-    return {table for table, found in arrived.items() if found}
+def processed_dates(spark: SparkSession, state_root: str) -> dict[str, str]:
+    """The newest processed day of each bronze table."""
+    try:
+        record = spark.read.schema(RECORD_SCHEMA).parquet(f"{state_root.rstrip('/')}/processed")
+    except AnalysisException:
+        return {}
+    newest = record.groupBy("table_name").agg(F.max("ingestion_date").alias("ingestion_date"))
+    return {row.table_name: row.ingestion_date for row in newest.collect()}
 
 
 def process_new_snapshots(spark: SparkSession, bronze_root: str, silver_root: str, state_root: str) -> DataFrame:
-    """Rebuild the silver tables whose inputs gained snapshots; return all silver row counts.
+    """Rebuild the silver tables whose inputs have a new day; return all silver row counts.
 
     The result is the same as one full cleaning run on every table's newest
-    snapshot.  A run with nothing new writes nothing and returns the same
-    counts.
+    snapshot.  A run without a new day writes nothing and returns the same
+    counts.  Tables without any snapshot are skipped.
     """
     raw_tables = sorted({s for _, sources in cleaning.SILVER_TABLES.values() for s in sources})
-    changed = new_snapshot_tables(spark, bronze_root, state_root, raw_tables)
-    stale = [name for name, (_, sources) in cleaning.SILVER_TABLES.items() if changed & set(sources)]
+    newest = {table: newest_snapshot(spark, bronze_root, table) for table in raw_tables}
+    processed = processed_dates(spark, state_root)
+    new = {table: date for table, date in newest.items() if date is not None and date > processed.get(table, "")}
+    stale = [name for name, (_, sources) in cleaning.SILVER_TABLES.items() if new.keys() & set(sources)]
     if stale:
         needed = sorted({s for name in stale for s in cleaning.SILVER_TABLES[name][1]})
-        dates = latest_snapshot_dates(spark, bronze_root, needed)
+        dates = latest_snapshot_dates(spark, bronze_root, [t for t in needed if newest[t] is None]) | {t: newest[t] for t in needed}
         bronze = {t: spark.read.parquet(snapshot_path(bronze_root, t, d)) for t, d in dates.items()}
         build_silver_tables(spark, bronze, silver_root, stale)
+        literal_rows(spark, sorted(new.items()), RECORD_SCHEMA).write.mode("append").parquet(f"{state_root.rstrip('/')}/processed")
     counts = None
     for name in cleaning.SILVER_TABLES:
         try:
