@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendora.llm.components import connected_components
-from vendora.llm.words import mix, text_slices, window_hashes
+from vendora.llm.words import mix, released, text_slices, window_hashes
 from vendora.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -95,7 +95,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         first, held, total = 0, [], 0
         for i, shingles in enumerate(shingle_sets(batch["text"]), 1):
             held.append(shingles)
@@ -116,7 +116,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         sets = pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())
         yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["doc_id", "shingles"])
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from vendora.llm.word_ids import WordIds, spread
+from vendora.llm.words import released
 
 BLANK = "▁"
 #: Texts handled at once inside a batch, by characters.
@@ -273,7 +274,7 @@ def encode_texts(texts: DataFrame, model: str, column: str = "text") -> DataFram
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
-        for batch in batches:
+        for batch in released(batches):
             sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0))
             for part in _slices(sizes, SLICE_CHARACTERS):
                 own = batch.slice(part.start, part.stop - part.start)
@@ -296,7 +297,7 @@ def decode_ids(rows: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
-        for batch in batches:
+        for batch in released(batches):
             counts = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(batch["ids"]), 0)).astype(np.int64)
             for part in _slices(counts, SLICE_CHARACTERS // 2):
                 own = batch.slice(part.start, part.stop - part.start)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vendora.llm.repetition import measure, repeated_words
-from vendora.llm.words import TextSlice, mix, text_slices
+from vendora.llm.words import TextSlice, mix, released, text_slices
 
 #: Each labeller votes bad where its share is above this.
 BAD_ABOVE = {
@@ -144,7 +144,7 @@ def train_quality_model(documents: DataFrame) -> QualityModel:
     documents = documents.select("doc_id", "text")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in text_slices(batch["text"]):
                 found, counts = np.unique(vote_patterns(part)[np.diff(part.word_bounds) > 0], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"pattern": found, "texts": counts.astype(np.int64)})
@@ -156,7 +156,7 @@ def train_quality_model(documents: DataFrame) -> QualityModel:
     bad, accuracies = estimate_labels(patterns, counts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in text_slices(batch["text"]):
                 text, feature, value = shape_features(part)
                 bounds = np.searchsorted(text, np.arange(part.texts + 1)).astype(np.int32)
@@ -188,7 +188,7 @@ def score_quality(documents: DataFrame, model: QualityModel, least: float = 0.5)
     documents = documents.drop("quality", "kept")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in text_slices(batch["text"]):
                 text, feature, value = shape_features(part)
                 total = np.bincount(text, value * model.weights[feature], part.texts) + model.bias

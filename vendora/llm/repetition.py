@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vendora.llm.words import TextSlice, mix, span_hashes, text_slices, window_hashes
+from vendora.llm.words import TextSlice, mix, released, span_hashes, text_slices, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
 LINE_END = 0x0A
@@ -116,7 +116,7 @@ def repetition_rules(documents: DataFrame, limits: RepetitionLimits = LIMITS) ->
     documents = documents.drop(*sizes, *shares, "base_failed", "kept")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in text_slices(batch["text"]):
                 own = batch.slice(part.first, part.texts)
                 found = measure(part, lengths)

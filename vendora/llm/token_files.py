@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from vendora.llm.files import new_file_name, open_folder
 from vendora.llm.word_ids import WordIds
-from vendora.llm.words import text_slices
+from vendora.llm.words import released, text_slices
 
 #: The dictionary is trained on at most so many documents of at most so many bytes.
 SAMPLE_DOCUMENTS = 1000
@@ -129,7 +129,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         file = new_file_name(".ids")
         part, offset, before = int(file[5:11]), 0, 0
         with own_system.open_output_stream(f"{own_root}/ids/{file}") as out:
-            for batch in batches:
+            for batch in released(batches):
                 sizes, counts = [], []
                 for ids in encoder.encode(batch["text"], end_id):
                     frame = compressor.compress(ids.astype(f"<u{encoder.width}").tobytes())
@@ -174,7 +174,7 @@ def read_token_files(spark: SparkSession, folder: str, where: str | None = None)
         system, root = open_folder(folder)
         decompressors: dict[str, zstandard.ZstdDecompressor] = {}
         name, source = "", None
-        for batch in batches:
+        for batch in released(batches):
             out, places = [], batch.select(["file", "offset", "bytes", "width", "dictionary"]).to_pydict()
             for file, offset, size, width, dictionary in zip(*places.values(), strict=True):
                 if dictionary not in decompressors:

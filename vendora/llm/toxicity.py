@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vendora.llm.words import TextSlice, span_hashes, text_slices
+from vendora.llm.words import TextSlice, released, span_hashes, text_slices
 from vendora.scratch import materialize
 
 #: Training uses a repeatable sample of about so many labelled texts.
@@ -102,7 +102,7 @@ def learn_lexicons(texts: DataFrame) -> tuple[list[str], list[str]]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             toxic = np.asarray(batch["toxic"]).astype(np.int64)
             for part in text_slices(batch["text"], letters_only=True):
                 hashes, raw = part.hashes(fold_case=True), part.data.tobytes()
@@ -133,7 +133,7 @@ def add_features(texts: DataFrame, wide: list[str], narrow: list[str]) -> DataFr
     tables = [_word_hashes(words) for words in (wide, narrow, list(ADDRESSES))]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in text_slices(batch["text"], letters_only=True):
                 own = batch.slice(part.first, part.texts).drop_columns(["text"])
                 values = measure(part, *tables)

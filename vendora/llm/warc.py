@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.llm.files import new_file_name, open_folder
+from vendora.llm.words import released
 from vendora.scratch import materialize
 
 #: Magic number of the skippable frame that holds the dictionary.
@@ -116,7 +117,7 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
         with own_system.open_output_stream(f"{own_root}/{file}") as out:
             if dictionary:
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
-            for batch in batches:
+            for batch in released(batches):
                 for page, url, html, original in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     payload = html.encode()
                     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -171,7 +172,7 @@ def read_archives(spark: SparkSession, folder: str, archives: DataFrame, payload
         system, root = open_folder(folder)
         names = [f.strip().split(" ")[0] for f in RECORD_SCHEMA.split(",")]
         types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
-        for batch in batches:
+        for batch in released(batches):
             for file, records in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 rows, held, seen = [], 0, 0
                 with system.open_input_stream(f"{root}/{file}") as stream:

@@ -8,6 +8,7 @@ column, without a Python loop over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,6 +29,24 @@ _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 
 
+#: The C library's call that gives freed memory back to the system, where it has one.
+_GIVE_BACK = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on batches and give freed memory back to the system after each.
+
+    Spark keeps Python workers for later tasks; without this an idle one holds
+    on to about as much as its largest batch needed.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+        if _GIVE_BACK is not None:
+            _GIVE_BACK(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the splitmix64 finalizer)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
