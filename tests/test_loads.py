@@ -103,12 +103,23 @@ def test_a_load_with_violations_writes_nothing(spark, silver, workdir):
         [("s9", "A", "AA"), ("s9", "B", "BB")], "seller_id string, seller_city string, seller_state string"
     )
     with pytest.raises(warehouse.ConstraintViolation):
-        stored = spark.read.parquet(warehouse.table_path(workdir, "dim_seller"))
-        batch = warehouse.key_dimension(twice, "dim_seller")
-        warehouse._ensure_valid({"dim_seller": batch}, {"dim_seller": stored})
+        warehouse.load_dimension(spark, "dim_seller", twice, workdir)
     assert spark.read.parquet(warehouse.table_path(workdir, "dim_seller")).count() == 0
 
 
+def test_a_fact_load_with_violations_writes_nothing(spark, silver, workdir, monkeypatch):
+    warehouse.create_star_schema(spark, workdir)
+    warehouse.load_dimensions(spark, silver, workdir)
+    number = warehouse.number_fact_rows
+    # Every row gets the same key, made up for the test.
+    monkeypatch.setattr(
+        warehouse, "number_fact_rows", lambda *args, **kw: number(*args, **kw).withColumn("order_item_sk", F.lit(1).cast("bigint"))
+    )
+    with pytest.raises(warehouse.ConstraintViolation, match="fact_sales.order_item_sk primary_key: 5"):
+        warehouse.load_fact_sales(spark, silver, workdir)
+    assert spark.read.parquet(warehouse.table_path(workdir, "fact_sales")).count() == 0
+
+
 def test_fact_rows_keep_unknown_natural_keys_with_null_keys(spark, silver):
     gold = warehouse.first_load(silver)
     o3 = gold["fact_sales"].where("order_id = 'o3'").first()

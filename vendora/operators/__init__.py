@@ -6,9 +6,9 @@ Catalyst; the ones that must shuffle say on which keys and how skew is
 handled.
 """
 
-from vendora.operators.aggregates import count_distinct, grouped_sum_count, top_k
+from vendora.operators.aggregates import count_distinct, grouped_sum_count, profile_columns, top_k
 from vendora.operators.dedup import dedup_by_key, dedup_rows, first_row_order
-from vendora.operators.joins import lookup_translate, star_join
+from vendora.operators.joins import lookup_translate
 from vendora.operators.keys import (
     align_to_target,
     anti_join_new_rows,
@@ -35,6 +35,6 @@ __all__ = [
     "lookup_translate",
     "lower_median",
     "parse_timestamps",
-    "star_join",
+    "profile_columns",
     "top_k",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,31 @@ def count_distinct(
     )
 
 
+def profile_columns(tables: Mapping[str, DataFrame], skip: Iterable[str] = ()) -> DataFrame:
+    """Filled rows and distinct values of every column of several tables, those in ``skip`` excepted.
+
+    One row per table and column, for empty tables too.  The distinct counts
+    are exact: each value is first reduced to one row per partition.
+    """
+    skipped, profiles = set(skip), None
+    for name, table in tables.items():
+        columns = [c for c in table.columns if c not in skipped]
+        filled = [F.count(quote_name(c)).alias(f"filled_{i}") for i, c in enumerate(columns)]
+        distinct = [F.countDistinct(quote_name(c)).alias(f"distinct_{i}") for i, c in enumerate(columns)]
+        entries = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col(f"filled_{i}").alias("filled"),
+                F.col(f"distinct_{i}").alias("distinct_values"),
+            )
+            for i, c in enumerate(columns)
+        ]
+        profile = table.agg(*filled, *distinct).select(F.inline(F.array(*entries)))
+        profiles = profile if profiles is None else profiles.unionByName(profile)
+    return profiles
+
+
 def top_k(df: DataFrame, k: int, measure: str, name: str, rank: str | None = "rank") -> DataFrame:
     """First ``k`` rows by ``measure`` descending (NULL first), ties by ``name``.
 

@@ -44,14 +44,3 @@ def lookup_translate(
     )
     kept = [quote_name(c) for c in df.columns if c not in (column, output)]
     return joined.select(*kept, F.col("_lookup_value").alias(output))
-
-
-def star_join(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Inner join of fact rows to a dimension on its surrogate key.
-
-    Facts with a NULL key drop out.  Adaptive execution broadcasts a
-    dimension whose measured size is small; a larger one is shuffle-joined,
-    and a fact key holding an outsized share of the rows is split over
-    several tasks.
-    """
-    return fact.join(dimension, key, "inner")

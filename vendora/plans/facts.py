@@ -14,18 +14,6 @@ from pyspark.sql import functions as F
 from vendora.functions.calendar import timestamp_to_date
 from vendora.functions.money import SUM_TYPE
 
-FACT_ROW_COLUMNS = (
-    "order_id",
-    "full_date",
-    "customer_id",
-    "product_id",
-    "seller_id",
-    "price",
-    "freight_value",
-    "payment_value",
-    "review_score",
-)
-
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """Sum of each order's payment values (NULLs ignored; NULL when all are NULL).

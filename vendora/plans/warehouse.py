@@ -165,52 +165,56 @@ def _surrogate_key(table: str) -> str:
     return DIMENSIONS[table].key if table in DIMENSIONS else "order_item_sk"
 
 
-# Rules counted per value (a value seen more than once breaks them), as
-# opposed to rules counted per offending row.
-_PER_VALUE_RULES = ("primary_key", "unique")
+def _as_violations(counts: DataFrame, table: str, rules: list[tuple[str, str]]) -> DataFrame:
+    """One row per rule from a single row that holds the rules' counts in order."""
+    entries = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(rule).alias("rule"),
+            F.lit(column).alias("column_name"),
+            F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("violations"),
+        )
+        for (rule, column), name in zip(rules, counts.columns, strict=True)
+    ]
+    return counts.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")
+
+
+def _row_checks(table: str, rows: DataFrame) -> DataFrame:
+    """Rows with a NULL where none is allowed or with text over its length, counted where they lie."""
+    required = [c for c in [_surrogate_key(table), *NOT_NULL.get(table, [])] if c in rows.columns]
+    broken = {("not_null", c): F.col(c).isNull() for c in required}
+    for column, limit in LENGTH_LIMITS.get(table, {}).items():
+        broken["length", column] = F.length(F.rtrim(F.col(column))) > limit
+    counts = rows.agg(*[F.count_if(bad).alias(f"_{i}") for i, bad in enumerate(broken.values())])
+    return _as_violations(counts, table, list(broken))
 
 
-def _rule_records(table: str, rows: DataFrame, stored: DataFrame | None, ceiling: int) -> DataFrame:
-    """One record per (row, rule) of a table's new rows: rule, column, value and a violation flag.
+def _repeat_checks(table: str, rows: DataFrame, stored: DataFrame | None, ceiling: int) -> list[DataFrame]:
+    """Rows whose surrogate or natural key is repeated or taken, grouped by the key alone.
 
-    ``value`` is set for the per-value rules (``primary_key``, ``unique``)
-    and NULL otherwise.  ``bad`` flags rows that break a rule on their own:
-    a NULL where none is allowed, text over its length, a surrogate key not
-    above the stored maximum, a natural key already stored.
+    Stored keys start at 1, so a largest stored key (``ceiling``) of 0 means
+    nothing is stored.
     """
+    checks = []
+
+    def count(rule: str, column: str, values: DataFrame, taken: Column) -> None:
+        bad = F.when((F.col("_n") > 1) | taken, F.col("_n"))
+        checks.append(_as_violations(values.agg(F.sum(bad).alias("_0")), table, [(rule, column)]))
+
+    def values(column: str) -> DataFrame:
+        return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+
     key = _surrogate_key(table)
-    natural = DIMENSIONS[table].natural_key if table in DIMENSIONS else None
-    no_value = F.lit(None).cast("string")
-    # Stored keys start at 1, so a largest stored key (``ceiling``) of 0 means
-    # nothing is stored.
-    records: list[tuple[str, str, Column, Column]] = []
     if key in rows.columns:
-        records.append(("not_null", key, no_value, F.col(key).isNull()))
-        not_above = F.coalesce(F.col(key) <= F.lit(ceiling), F.lit(False))
-        records.append(("primary_key", key, F.col(key).cast("string"), not_above))
-    for column in NOT_NULL.get(table, []):
-        records.append(("not_null", column, no_value, F.col(column).isNull()))
-    for column, limit in LENGTH_LIMITS.get(table, {}).items():
-        too_long = F.coalesce(F.length(F.rtrim(F.col(column))) > limit, F.lit(False))
-        records.append(("length", column, no_value, too_long))
-    if natural is not None:
-        clash = F.lit(False)
+        count("primary_key", key, values(key), F.col(key) <= ceiling)
+    if table in DIMENSIONS:
+        natural = DIMENSIONS[table].natural_key
         if stored is not None and ceiling > 0:
             known = stored.select(natural).distinct().withColumn("_stored", F.lit(True))
-            rows = rows.join(known, natural, "left")
-            clash = F.coalesce(F.col("_stored"), F.lit(False))
-        records.append(("unique", natural, F.col(natural).cast("string"), clash))
-    entries = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            value.alias("value"),
-            bad.cast("int").alias("bad"),
-        )
-        for rule, column, value, bad in records
-    ]
-    return rows.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")
+            count("unique", natural, values(natural).join(known, natural, "left"), F.col("_stored").isNotNull())
+        else:
+            count("unique", natural, values(natural), F.lit(False))
+    return checks
 
 
 def _foreign_key_checks(candidates: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> DataFrame | None:
@@ -254,12 +258,11 @@ def check_star_constraints(candidates: dict[str, DataFrame], loaded: dict[str, D
     trailing spaces beyond the limit do not count); every non-NULL fact key
     present in its dimension (``foreign_key``).
 
-    Each table's new rows are scanned once, emitting one small record per
-    rule, and all records are counted in one aggregation with partial
-    aggregation, so a value repeated in a third of the rows is pre-counted
-    inside each partition.  The work grows with the new rows, not with the
-    stored warehouse.  One row per table, rule and column with a nonzero
-    count.
+    A row that breaks a rule in two ways, such as a repeated key that is also
+    stored, counts once.  Rules on single rows are counted without a shuffle;
+    only bare keys are grouped to find repeats, pre-counted inside each
+    partition.  The work grows with the new rows, not with the stored
+    warehouse.  One row per table, rule and column with a nonzero count.
     """
     spark = next(iter({**loaded, **candidates}.values())).sparkSession
     ceilings = max_keys(
@@ -269,22 +272,10 @@ def check_star_constraints(candidates: dict[str, DataFrame], loaded: dict[str, D
             if table in loaded and _surrogate_key(table) in loaded[table].columns
         }
     )
-    records = [
-        _rule_records(table, rows, loaded.get(table), ceilings.get(table, 0)) for table, rows in candidates.items()
-    ]
     results: list[DataFrame] = []
-    if records:
-        per_value = _union_all(records).groupBy("table_name", "rule", "column_name", "value").agg(
-            F.count(F.lit(1)).alias("_n"), F.sum("bad").alias("_bad")
-        )
-        repeated = F.when(
-            F.col("rule").isin(*_PER_VALUE_RULES) & F.col("value").isNotNull() & (F.col("_n") > 1), F.col("_n")
-        ).otherwise(F.lit(0))
-        results.append(
-            per_value.groupBy("table_name", "rule", "column_name").agg(
-                F.sum(F.greatest(repeated, F.col("_bad"))).cast("bigint").alias("violations")
-            )
-        )
+    for table, rows in candidates.items():
+        results.append(_row_checks(table, rows))
+        results.extend(_repeat_checks(table, rows, loaded.get(table), ceilings.get(table, 0)))
     foreign = _foreign_key_checks(candidates, loaded)
     if foreign is not None:
         results.append(foreign)
