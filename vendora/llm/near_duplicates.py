@@ -11,10 +11,14 @@ enough; a component is all that links connect.  The steps are:
     can be the smallest anywhere.
 3.  Sets that agree in a whole band of their signatures meet in a bucket.
     Buckets with the same members are looked at once.
-4.  Inside a bucket all similarities come from products of 0/1 matrices over
-    the full sets.  A bucket hands on a tree of links, never all pairs.  Large
-    buckets are cut into tiles of bounded size that cover every pair.
-5.  Links are joined into components.
+4.  Buckets are cut into blocks of bounded size.  Inside a block all
+    similarities come from products of 0/1 matrices over the full sets, and a
+    block hands on a tree of links, never all pairs.
+5.  Links are joined into components.  The copies of one text share many
+    buckets, each cut in its own way, so this mostly connects them all.
+6.  What a large bucket holds outside its largest component is compared with
+    the whole bucket, in tiles of two blocks.  Together with the steps before,
+    every pair of a bucket is compared or already connected.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendora.llm.components import connected_components
@@ -154,6 +158,36 @@ def link_tree(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
     return links
 
 
+def _blocks(sets: Column, shingles: Column) -> Column:
+    """Into how many blocks so many sets with so many shingles are cut."""
+    return F.greatest(F.ceil(sets / BLOCK_SETS), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _left_open(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Blocks to compare for the pairs of large buckets that ``found`` does not connect.
+
+    Members of a bucket's largest component meet only the other members, and
+    those meet everyone.  Buckets within one component are done.
+    """
+    large = members.filter("blocks > 1").join(found, F.col("doc_id") == F.col("vertex"), "left")
+    large = materialize(large.select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "large-buckets")
+    sizes = large.groupBy("bucket", "component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("sets", "shingles", "component")).alias("main"), F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles")
+    ).filter("sets > main.sets")
+    buckets = buckets.select(
+        "bucket",
+        F.col("main.component").alias("main"),
+        _blocks(F.col("main.sets"), F.col("main.shingles")).alias("main_blocks"),
+        _blocks(F.col("sets") - F.col("main.sets"), F.col("shingles") - F.col("main.shingles")).alias("other_blocks"),
+    )
+    in_main, place = F.col("component") == F.col("main"), F.xxhash64("doc_id", "bucket")
+    own = F.when(in_main, F.pmod(place, "main_blocks")).otherwise(F.col("main_blocks") + F.pmod(place, "other_blocks"))
+    first = F.when(in_main, F.col("main_blocks")).otherwise(0)
+    met = F.sequence(first, F.col("main_blocks") + F.col("other_blocks") - 1)
+    return large.join(buckets, "bucket").select("bucket", "doc_id", own.cast("int").alias("own"), met.alias("met"))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """For each document its number of shingles, its component and whether it is kept.
 
@@ -175,18 +209,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     buckets = met.groupBy("bucket").agg(
         F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.sum(member).alias("identity")
     )
-    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_SETS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     different = buckets.filter("members > 1").groupBy("members", "shingles", "identity").agg(F.min("bucket").alias("bucket"))
-    different = materialize(different.select("bucket", blocks.alias("blocks")), "buckets")
-    members = materialize(met.join(different, "bucket").select("bucket", "blocks", "doc_id"), "bucket-members")
+    different = materialize(different.select("bucket", _blocks(F.col("members"), F.col("shingles")).alias("blocks")), "buckets")
+    members = materialize(met.join(different, "bucket").select("bucket", "blocks", "doc_id", "n_shingles"), "bucket-members")
 
     wanted = members.select("doc_id").distinct()
     # sort-merge joins at every size: texts and sets are far too large to be met by a broadcast when the input grows
     full = materialize(documents.join(wanted.hint("merge"), "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary"), "full-sets")
-    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")).cast("int")
-    tiles = members.join(full.hint("merge"), "doc_id").select(
-        "bucket", "doc_id", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    )
 
     def compare(tile: pa.Table) -> pa.Table:
         raw = tile["shingles"].to_pylist()
@@ -194,8 +223,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    links = tiles.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(compare, "a long, b long")
-    found = connected_components(links)
+    def links_of(blocks: DataFrame) -> DataFrame:
+        tiles = blocks.join(full.hint("merge"), "doc_id").select("bucket", "doc_id", "shingles", "own", F.explode("met").alias("other"))
+        return tiles.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(compare, "a long, b long")
+
+    own = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("blocks")).cast("int")
+    found = connected_components(links_of(members.select("bucket", "doc_id", own.alias("own"), F.array(own).alias("met"))))
+    if not different.filter("blocks > 1").isEmpty():
+        known = found.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
+        found = connected_components(known.unionByName(links_of(_left_open(members, found))))
     component = F.coalesce("component", "doc_id").alias("component_id")
     of_set = materialize(sets.join(found, sets.doc_id == found.vertex, "left").select("same", component), "set-components")
     # documents without shingles have a key of their own kind that no set has
