@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm import mixing, near_duplicates, pieces, quality_model, repetition, sharding, token_files, top_k, toxicity, warc
+from vendora.llm import (
+    hard_negatives, lexical, mixing, near_duplicates, pieces, quality_model, repeats, repetition, sharding, token_files, top_k, toxicity, warc,
+)
 from vendora.scratch import materialize, scratch_path
 
 SHARDS = 24
@@ -119,3 +121,27 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates at a similarity of 0.85."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical.search_texts(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without its passages of 200 bytes that also occur elsewhere, as counts and a digest."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"), length=200)
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Five positives of every hundredth vector, each with its five hardest negatives.
+
+    Every seventh vector counts under the next label, so that near neighbours with another label exist.
+    """
+    vectors = _table(spark, folder, "embeddings").filter("label is not null")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = top_k.integer_vectors(vectors.withColumn("label", label), scale=256, keep=["label"])
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)

@@ -9,6 +9,8 @@ size of two blocks and their product, whatever the number of vectors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,15 +23,15 @@ FAN_IN = 64
 TILE_SCHEMA = "query_id long, vec_id long, score long, part int"
 
 
-def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
+def integer_vectors(vectors: DataFrame, scale: int = 1024, keep: Sequence[str] = ()) -> DataFrame:
     """vec_id and ``floor(scale * x)`` of each component, computed in double precision.
 
-    Vectors that are NULL, empty, or hold a NULL or non-finite component are left out.
+    The columns in ``keep`` pass through.  Vectors that are NULL, empty, or hold a NULL or non-finite component are left out.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     rows = vectors.filter(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & usable)
-    return rows.select(F.col("vec_id").cast("long"), whole.alias("vector"))
+    return rows.select(F.col("vec_id").cast("long"), *keep, whole.alias("vector"))
 
 
 def inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:

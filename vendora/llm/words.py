@@ -11,19 +11,22 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled on its own.
 SLICE_BYTES = 1 << 18
+#: Bytes hashed at once.
+PART_BYTES = 1 << 16
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_PLACE = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _NO_LETTER = np.array([not (b >= 128 or chr(b).isalpha()) for b in range(256)])
+#: Every ASCII character but letters and digits parts words.
+NO_LETTER_OR_DIGIT = np.array([not (b >= 128 or chr(b).isalnum()) for b in range(256)])
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
@@ -54,27 +57,32 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _power_table(base: int) -> np.ndarray:
-    steps = np.full(SLICE_BYTES + 1, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
-
-
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    if count > SLICE_BYTES + 1:
-        steps = np.full(count, base, np.uint64)
-        steps[0] = 1
-        return np.cumprod(steps, dtype=np.uint64)
-    return _power_table(int(base))[:count]
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of the bytes in each span; ``fold_case`` reads A-Z as a-z."""
-    codes = (_FOLDED_CODES if fold_case else _BYTE_CODES)[data]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes * _powers(_MULTIPLIER, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
+    """A 64-bit hash of the bytes in each span; ``fold_case`` reads A-Z as a-z.
+
+    Spans are in order and do not overlap.  Every byte is mixed with its place in
+    the span before the span's bytes are added up, so no pattern of repeated or
+    exchanged bytes cancels out.  Memory is bounded, however long a span is.
+    """
+    codes = _FOLDED_CODES if fold_case else _BYTE_CODES
+    totals = (ends - starts).astype(np.uint64) * _MULTIPLIER
+    at = int(starts[0]) if len(starts) else 0
+    while len(starts) and at < ends[-1]:
+        to = min(at + PART_BYTES, int(ends[-1]))
+        one, other = np.searchsorted(ends, at, "right"), np.searchsorted(starts, to, "left")
+        if one == other:
+            at = to
+            continue
+        begins = np.maximum(starts[one:other], at)
+        at = int(begins[0])
+        first_byte = np.repeat(starts[one:other], np.diff(np.append(begins, to)))
+        mixed = codes[data[at:to]] + (np.arange(at, to) - first_byte).astype(np.uint64) * _PLACE
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * _MULTIPLIER
+        sums = np.zeros(to - at + 1, np.uint64)
+        np.cumsum(mixed ^ (mixed >> np.uint64(29)), out=sums[1:])
+        totals[one:other] += sums[np.minimum(ends[one:other], to) - at] - sums[begins - at]
+        at = to
+    return mix(totals)
 
 
 @dataclass(frozen=True)
@@ -107,13 +115,17 @@ class TextSlice:
         return span_hashes(self.data, self.starts, self.ends, fold_case)
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray, letters_only: bool = False, size: int = SLICE_BYTES) -> Iterator[TextSlice]:
+def text_slices(
+    column: pa.Array | pa.ChunkedArray, letters_only: bool = False, size: int = SLICE_BYTES, apart: np.ndarray | None = None
+) -> Iterator[TextSlice]:
     """Cut a string column into slices of about ``size`` bytes; NULL counts as an empty text.
 
     With ``letters_only`` the words are runs of letters: every ASCII character
-    that is no letter parts them.
+    that is no letter parts them.  ``apart`` says for each of the 256 bytes
+    whether it parts words, instead.
     """
-    apart = _NO_LETTER if letters_only else _SPACE
+    if apart is None:
+        apart = _NO_LETTER if letters_only else _SPACE
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
