@@ -18,7 +18,8 @@ def plan_text(df: DataFrame, mode: str = "formatted") -> str:
 
 # Physical operators that run Python code on rows.
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
-                    "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas", "PythonUDF")
+                    "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas", "PythonUDF", "MapInArrow", "FlatMapGroupsInArrow",
+                    "FlatMapCoGroupsInArrow")
 
 
 def runs_python(df: DataFrame) -> bool:

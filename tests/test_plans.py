@@ -15,8 +15,8 @@ JOBS = sorted(
     if fn.__module__ == jobs.__name__ and not name.startswith("_")
 )
 
-# The only job with a window: it numbers its top-k rows after the limit.
-WINDOWED = {"top_products_by_revenue"}
+# Jobs with a window over a few rows: one numbers its top-k rows after the limit, one compares the months of a cohort.
+WINDOWED = {"top_products_by_revenue", "buyer_retention"}
 
 
 @pytest.mark.parametrize("name", JOBS)

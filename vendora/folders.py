@@ -46,3 +46,12 @@ def read_note(spark: SparkSession, path: str) -> str:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a new place on the same file system."""
+    files, path = _locate(spark, source)
+    destination = _locate(spark, target)[1]
+    files.mkdirs(destination.getParent())
+    if not files.rename(path, destination):
+        raise OSError(f"could not move {source} to {target}")

@@ -20,8 +20,9 @@ from vendora.operators.joins import lookup_translate
 from vendora.operators.keys import align_to_target, assign_surrogate_keys
 from vendora.operators.median import approx_median, impute_median
 from vendora.operators.nulls import cast_doubles, drop_null_keys, parse_timestamps
-from vendora.plans import cleaning, dimensions, facts, order_reports, reports, warehouse
+from vendora.plans import buyer_counts, cleaning, dimensions, facts, order_reports, reports, warehouse
 from vendora.plans.schema import DIM_SELLER
+from vendora.scratch import scratch_path
 from vendora.sources.tables import read_table, read_tables
 
 
@@ -385,3 +386,33 @@ def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each month's first-time buyers who order again, by months since then."""
     silver = _silver(spark, folder)
     return order_reports.buyer_retention(silver["orders"], silver["customers"])
+
+
+def open_orders_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders on their way to the buyer at the end of each day."""
+    return order_reports.open_orders_per_day(_silver(spark, folder)["orders"])
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that share orders, and how much more often than by chance."""
+    silver = _silver(spark, folder)
+    return order_reports.products_bought_together(silver["orders"], silver["order_items"])
+
+
+def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer's scores for recency, frequency and spending."""
+    silver = _silver(spark, folder)
+    return order_reports.segment_buyers(silver["orders"], silver["customers"], silver["payments"])
+
+
+def category_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's revenue of the last 28 days against a year before, day by day."""
+    return reports.category_growth(_warehouse(spark, folder))
+
+
+def buyers_by_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many different buyers ordered in each range of whole months, from stored daily summaries."""
+    silver, root = _silver(spark, folder), scratch_path(spark, "buyer-counts")
+    buyer_counts.store_daily_summaries(spark, buyer_counts.daily_summaries(silver["orders"], silver["customers"]), root)
+    stored = buyer_counts.read_daily_summaries(spark, root)
+    return buyer_counts.buyers_between(stored, buyer_counts.month_ranges(stored))

@@ -23,6 +23,7 @@ from vendora.concurrency import run_together
 from vendora.frames import literal_rows
 from vendora.plans import cleaning, reports, warehouse
 from vendora.plans.progress import LoadProgress
+from vendora.plans.refresh import refresh_fact_sales
 from vendora.plans.schema import RAW_SCHEMAS
 from vendora.sources.audit import WrittenTable, load_audit
 from vendora.sources.silver import read_silver, silver_path, write_silver
@@ -56,6 +57,8 @@ class LoadResult:
 
     ingested: DataFrame | None = None
     silver_counts: DataFrame | None = None
+    #: Which orders a refresh added, replaced or left as they were.
+    order_changes: DataFrame | None = None
     written: list[WrittenTable] = field(default_factory=list)
 
 
@@ -120,12 +123,18 @@ def clean_to_silver(spark: SparkSession, where: Locations, tables: Iterable[str]
     return build_silver_tables(spark, bronze, where.silver, tables, progress.finish_silver)
 
 
-def load_gold(spark: SparkSession, where: Locations, fact_mode: str = warehouse.NEW_ORDERS) -> None:
-    """Load dimensions, then the fact, from the written silver tables."""
+def load_gold(spark: SparkSession, where: Locations, fact_mode: str = warehouse.NEW_ORDERS) -> DataFrame | None:
+    """Load dimensions, then the fact, from the written silver tables.
+
+    In ``refresh`` mode returns which orders changed.
+    """
     silver = read_silver(spark, where.silver, cleaning.SILVER_TABLES)
     for name, rows in warehouse.load_dimensions(spark, silver, where.gold).items():
         log.info("%s: %d new rows", name, rows)
+    if fact_mode == warehouse.REFRESH:
+        return refresh_fact_sales(spark, silver, where.gold)
     log.info("fact_sales: %d new rows", warehouse.load_fact_sales(spark, silver, where.gold, fact_mode))
+    return None
 
 
 def run_full_load(
@@ -154,10 +163,11 @@ def run_full_load(
         result = ingest(spark, where, date, manifest)
     left = [name for name in cleaning.SILVER_TABLES if name not in {w.table_name for w in reused}]
     silver_written = reused + clean_to_silver(spark, where, left)
-    load_gold(spark, where, fact_mode)
+    order_changes = load_gold(spark, where, fact_mode)
     LoadProgress(spark, where.silver).restart()
     result.written.extend(silver_written)
     result.silver_counts = silver_counts(spark, silver_written)
+    result.order_changes = order_changes
     return result
 
 

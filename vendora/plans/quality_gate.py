@@ -24,6 +24,7 @@ from vendora.operators.nulls import drop_null_keys
 from vendora.plans.cleaning import ORDER_TIMES
 from vendora.plans.pipeline import build_silver_tables
 from vendora.scratch import scratch_path
+from vendora.sources.switch import finish_moves, move_together, staging_folder, table_moves
 from vendora.sources.tables import read_tables
 from vendora.sources.writes import write_counted
 
@@ -41,6 +42,9 @@ class TableChecks:
     times: tuple[str, ...] = ()
     #: Further columns that must be there.
     others: tuple[str, ...] = ()
+    #: A second raw table that the cleaner reads, and what it must have.
+    lookup: str | None = None
+    lookup_columns: tuple[str, ...] = ()
 
     @property
     def required(self) -> set[str]:
@@ -61,8 +65,15 @@ CHECKS = {
     "payments": TableChecks(
         "order_payments", ("order_id",), money=("payment_value",), others=("payment_sequential", "payment_type", "payment_installments")
     ),
-    "reviews": TableChecks("order_reviews", (), "review_id", others=("order_id", "review_score")),
-    "products": TableChecks("products", ("product_id",), "product_id", others=("product_category_name", "product_weight_g")),
+    "reviews": TableChecks(
+        "order_reviews", (), "review_id", others=("order_id", "review_score", "review_comment_title", "review_comment_message")
+    ),
+    "products": TableChecks(
+        "products", ("product_id",), "product_id",
+        others=("product_category_name", "product_name_lenght", "product_description_lenght", "product_photos_qty",
+                "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"),
+        lookup="category_translation", lookup_columns=("product_category_name", "product_category_name_english"),
+    ),
     "sellers": TableChecks("sellers", ("seller_id",), "seller_id", others=("seller_zip_code_prefix", "seller_city", "seller_state")),
 }
 
@@ -79,13 +90,14 @@ def _unparsed(rows: DataFrame, checks: TableChecks) -> list:
     return [F.count_if(F.col(quote_name(c)).isNotNull() & value.isNull()) for c, value in parsed.items() if c in texts]
 
 
-def check_table(name: str, raw: DataFrame, quarantine: str) -> tuple:
+def check_table(name: str, tables: Mapping[str, DataFrame], quarantine: str) -> tuple:
     """Count what the cleaner of one silver table would do, and quarantine rows without a key.
 
     Returns a row of ``REPORT_SCHEMA``.  Without one of its key columns no row
     of a table has a key.
     """
     checks = CHECKS[name]
+    raw = tables[checks.raw]
     keyed = {*checks.keys} | ({checks.once_per} if checks.once_per else set())
     if keyed.issubset(raw.columns):
         missing = [F.when(F.col(quote_name(c)).isNull(), F.lit(c)) for c in checks.keys]
@@ -99,13 +111,17 @@ def check_table(name: str, raw: DataFrame, quarantine: str) -> tuple:
     keyless = raw.withColumns({"_table_name": F.lit(name), "_reason": reason}).where(F.col("_reason") != "")
     keyless = keyless.withColumn("_reason", F.concat(F.lit("no "), F.col("_reason")))
     keyless_rows, raw_rows = write_counted(keyless, f"{quarantine.rstrip('/')}/{name}"), raw.count()
-    passed = checks.required.issubset(raw.columns) and kept_rows > 0
+    complete = checks.lookup is None or set(checks.lookup_columns).issubset(tables[checks.lookup].columns)
+    passed = complete and checks.required.issubset(raw.columns) and kept_rows > 0
     return name, raw_rows, keyless_rows, raw_rows - keyless_rows - kept_rows, kept_rows, sum(unparsed), passed
 
 
 def replace_silver_if_sound(spark: SparkSession, raw: Mapping[str, DataFrame], silver: str, quarantine: str) -> DataFrame:
     """Check all raw tables and, only when every one passes, replace the silver tables.
 
+    All new silver tables are complete before the first takes the place of an old
+    one, so a failed write leaves silver as it was.
+
     Returns one row per silver table: raw_rows is the sum of keyless_rows,
     repeated_rows and kept_rows; unparsed_values counts texts of kept rows in
     time and money columns that become NULL; passed says whether the table has
@@ -113,9 +129,12 @@ def replace_silver_if_sound(spark: SparkSession, raw: Mapping[str, DataFrame], s
     table per silver table, replaced by each run, with ``_table_name`` and
     ``_reason`` beside the raw columns.
     """
-    done = run_together({name: (lambda name=name: check_table(name, raw[CHECKS[name].raw], quarantine)) for name in CHECKS})
+    finish_moves(spark, silver)
+    done = run_together({name: (lambda name=name: check_table(name, raw, quarantine)) for name in CHECKS})
     if all(row[-1] for row in done.values()):
-        build_silver_tables(spark, raw, silver)
+        staged = staging_folder(silver)
+        build_silver_tables(spark, raw, staged)
+        move_together(spark, silver, table_moves(silver, staged, CHECKS))
     return literal_rows(spark, list(done.values()), REPORT_SCHEMA)
 
 

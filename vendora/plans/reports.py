@@ -19,7 +19,7 @@ payment once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendora.functions.money import SUM_TYPE, round_money
@@ -47,7 +47,7 @@ def _order_payments(fact: DataFrame, key: str) -> DataFrame:
     repeats it); ``order_payment`` takes it once (equal on all rows of the
     order).
     """
-    payment = F.col("payment_value").cast(SUM_TYPE)
+    payment = F.col("payment_value").try_cast(SUM_TYPE)
     return (
         fact.where(F.col(key).isNotNull())
         .groupBy(key, "order_id")
@@ -64,7 +64,7 @@ def _by_calendar(warehouse: dict[str, DataFrame], parts: list[str], once: bool,
     so the final count of orders per period is an exact distinct count.
     """
     dates = warehouse["dim_date"].select("date_key", *parts)
-    payment = F.col("payment_value").cast(SUM_TYPE)
+    payment = F.col("payment_value").try_cast(SUM_TYPE)
     per_order = (
         warehouse["fact_sales"]
         .join(dates, "date_key")
@@ -131,7 +131,7 @@ def _category_totals(warehouse: dict[str, DataFrame]) -> DataFrame:
         warehouse["fact_sales"]
         .where(F.col("product_key").isNotNull())
         .groupBy("product_key")
-        .agg(F.sum(F.col("price").cast(SUM_TYPE)).alias("_price"), F.count(F.lit(1)).alias("_items"))
+        .agg(F.sum(F.col("price").try_cast(SUM_TYPE)).alias("_price"), F.count(F.lit(1)).alias("_items"))
     )
     products = warehouse["dim_product"].where(F.col("product_category_name").isNotNull())
     joined = per_product.join(products.select("product_key", "product_category_name"), "product_key")
@@ -200,7 +200,7 @@ def top_sellers_by_revenue(warehouse: dict[str, DataFrame], k: int = TOP_CATEGOR
         warehouse["fact_sales"]
         .where(F.col("seller_key").isNotNull())
         .groupBy("seller_key")
-        .agg(F.sum(F.col("price").cast(SUM_TYPE)).alias("_price"), F.count(F.lit(1)).alias("_items"))
+        .agg(F.sum(F.col("price").try_cast(SUM_TYPE)).alias("_price"), F.count(F.lit(1)).alias("_items"))
     )
     sellers = warehouse["dim_seller"].select("seller_key", "seller_id", "seller_state")
     totals = per_seller.join(sellers, "seller_key").select(
@@ -210,3 +210,27 @@ def top_sellers_by_revenue(warehouse: dict[str, DataFrame], k: int = TOP_CATEGOR
         F.col("_items").cast("bigint").alias("items_sold"),
     )
     return top_k(totals, k, "total_revenue_brl", "seller_id", rank=None)
+
+
+def category_growth(warehouse: dict[str, DataFrame], days: int = 28, year: int = 364) -> DataFrame:
+    """Each category's revenue over the last ``days`` days, day by day, against the same days a year before.
+
+    The calendar runs without gaps from the first to the last day with a sale.
+    A year is 52 weeks, so that weekdays match.  The comparison is NULL where
+    the earlier days are not all in the calendar.
+    """
+    fact = warehouse["fact_sales"].groupBy("product_key", "date_key").agg(F.sum(F.col("price").try_cast(SUM_TYPE)).alias("price"))
+    products = warehouse["dim_product"].where(F.col("product_category_name").isNotNull()).select("product_key", "product_category_name")
+    sold = fact.join(products, "product_key").join(warehouse["dim_date"].select("date_key", F.col("full_date").alias("day")), "date_key")
+    sold = sold.groupBy("product_category_name", "day").agg(F.coalesce(F.sum("price"), F.lit(0)).cast(SUM_TYPE).alias("price"))
+    calendar = sold.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
+    every = sold.select("product_category_name").distinct().withColumn("calendar", calendar)
+    every = every.select("product_category_name", F.col("calendar.first").alias("first"), F.explode(F.sequence("calendar.first", "calendar.last")).alias("day"))
+    # a category has one row per calendar day from here on
+    by_day = Window.partitionBy("product_category_name").orderBy("day")
+    total = round_money(F.coalesce(F.sum("price").over(by_day.rowsBetween(1 - days, 0)), F.lit(0).cast(SUM_TYPE)))
+    grown = every.join(sold, ["product_category_name", "day"], "left").withColumn("revenue", total)
+    whole = F.date_diff("day", "first") >= year + days - 1
+    grown = grown.withColumn("revenue_year_before", F.when(whole, F.lag("revenue", year).over(by_day)))
+    growth = F.when(F.col("revenue_year_before") != 0, F.col("revenue").cast("double") / F.col("revenue_year_before").cast("double") - 1)
+    return grown.select("product_category_name", "day", "revenue", "revenue_year_before", growth.alias("growth"))

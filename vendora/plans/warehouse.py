@@ -30,6 +30,8 @@ from vendora.sources.writes import write_counted
 # Fact loading modes: skip orders already loaded, or append everything again.
 NEW_ORDERS = "new_orders"
 APPEND_ALL = "append"
+# Skips unchanged orders and replaces the rows of changed ones, see vendora.plans.refresh.
+REFRESH = "refresh"
 
 # Order in which fact rows are numbered: every column, so identical rows (two
 # units of a product) are the only ties.
@@ -293,7 +295,8 @@ class ConstraintViolation(RuntimeError):
         super().__init__(f"load blocked by constraint violations: {summary}")
 
 
-def _ensure_valid(candidates: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> None:
+def ensure_valid(candidates: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> None:
+    """Raise ``ConstraintViolation`` if rows about to be written break a rule."""
     # The report has at most one row per table, rule and column.
     violations = check_star_constraints(candidates, loaded).collect()
     if violations:
@@ -322,7 +325,7 @@ def load_dimension(spark: SparkSession, dimension_name: str, candidates: DataFra
     path = table_path(root, dimension_name)
     loaded = spark.read.parquet(path)
     batch = dimension_batch(candidates, loaded, dimension_name)
-    _ensure_valid({dimension_name: batch}, {dimension_name: loaded})
+    ensure_valid({dimension_name: batch}, {dimension_name: loaded})
     return write_counted(batch, path, "append")
 
 
@@ -342,7 +345,7 @@ def load_dimensions(spark: SparkSession, silver: dict[str, DataFrame], root: str
             for name in DIMENSIONS
         }
     )
-    _ensure_valid(batches, {name: loaded[name] for name in DIMENSIONS})
+    ensure_valid(batches, {name: loaded[name] for name in DIMENSIONS})
     return run_together(
         {name: (lambda name=name, batch=batch: write_counted(batch, table_path(root, name), "append"))
          for name, batch in batches.items()}
@@ -374,5 +377,5 @@ def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str
     rows = build_fact_rows(orders, items, payments, reviews)
     dims = {name: warehouse[name] for name in DIMENSIONS}
     keyed = number_fact_rows(resolve_surrogate_keys(rows, dims), start_after=max_key(fact, "order_item_sk"))
-    _ensure_valid({"fact_sales": keyed}, {**dims, "fact_sales": fact})
+    ensure_valid({"fact_sales": keyed}, {**dims, "fact_sales": fact})
     return write_counted(keyed, table_path(root, "fact_sales"), "append")

@@ -16,7 +16,7 @@ from vendora.frames import literal_rows
 from vendora.plans import cleaning
 from vendora.plans.pipeline import SILVER_COUNT_SCHEMA, build_silver_tables
 from vendora.sources.silver import silver_path
-from vendora.sources.snapshots import latest_snapshot_dates, newest_snapshot, snapshot_path
+from vendora.sources.snapshots import newest_snapshot, snapshot_path
 
 RECORD_SCHEMA = "table_name string, ingestion_date string"
 
@@ -36,18 +36,21 @@ def process_new_snapshots(spark: SparkSession, bronze_root: str, silver_root: st
 
     The result is the same as one full cleaning run on every table's newest
     snapshot.  A run without a new day writes nothing and returns the same
-    counts.  Tables without any snapshot are skipped.
+    counts.  A silver table is skipped until all its inputs have a snapshot.
     """
     raw_tables = sorted({s for _, sources in cleaning.SILVER_TABLES.values() for s in sources})
     newest = {table: newest_snapshot(spark, bronze_root, table) for table in raw_tables}
     processed = processed_dates(spark, state_root)
     new = {table: date for table, date in newest.items() if date is not None and date > processed.get(table, "")}
-    stale = [name for name, (_, sources) in cleaning.SILVER_TABLES.items() if new.keys() & set(sources)]
+    stale = [
+        name for name, (_, sources) in cleaning.SILVER_TABLES.items()
+        if new.keys() & set(sources) and all(newest[s] is not None for s in sources)
+    ]
     if stale:
         needed = sorted({s for name in stale for s in cleaning.SILVER_TABLES[name][1]})
-        dates = latest_snapshot_dates(spark, bronze_root, [t for t in needed if newest[t] is None]) | {t: newest[t] for t in needed}
-        bronze = {t: spark.read.parquet(snapshot_path(bronze_root, t, d)) for t, d in dates.items()}
+        bronze = {t: spark.read.parquet(snapshot_path(bronze_root, t, newest[t])) for t in needed}
         build_silver_tables(spark, bronze, silver_root, stale)
+    if new:
         literal_rows(spark, sorted(new.items()), RECORD_SCHEMA).write.mode("append").parquet(f"{state_root.rstrip('/')}/processed")
     counts = None
     for name in cleaning.SILVER_TABLES:
