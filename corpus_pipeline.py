@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vendora.llm import mixing, near_duplicates, pieces, quality_model, repetition
 from vendora.scratch import scratch_path
@@ -19,15 +20,27 @@ from vendora.scratch import scratch_path
 LIMITS = repetition.RepetitionLimits(least_words=1)
 
 
+def _columns_apart(docs: DataFrame, used: tuple[str, ...]) -> DataFrame:
+    """Rename the columns that a stage doesn't use, so that none clashes with one that it adds."""
+    return docs.select(*used, *[F.col(f"`{c}`").alias(f"input_{i}") for i, c in enumerate(docs.columns) if c not in used])
+
+
+def _columns_as_in(docs: DataFrame, rows: DataFrame, used: tuple[str, ...]) -> DataFrame:
+    """The columns of ``docs``, from rows made of ``_columns_apart``."""
+    return rows.select(*[F.col(c if c in used else f"input_{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the weakly supervised classifier rejects."""
     model = quality_model.train_quality_model(docs)
-    return quality_model.score_quality(docs, model).filter("kept").select(docs.columns)
+    scored = quality_model.score_quality(_columns_apart(docs, ("doc_id", "text")), model)
+    return _columns_as_in(docs, scored.filter("kept"), ("doc_id", "text"))
 
 
 def drop_repetitive_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that mostly repeat themselves."""
-    return repetition.repetition_rules(docs, LIMITS).filter("kept").select(docs.columns)
+    checked = repetition.repetition_rules(_columns_apart(docs, ("doc_id", "text")), LIMITS)
+    return _columns_as_in(docs, checked.filter("kept"), ("doc_id", "text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source by its weight, repeats included, in the order of training."""
-    planned = mixing.plan_mixture(docs.withColumn("size", mixing.word_count("text")))
-    return mixing.training_order(planned).select(docs.columns)
+    used = ("doc_id", "text", "source")
+    planned = mixing.plan_mixture(_columns_apart(docs, used).withColumn("size", mixing.word_count("text")))
+    return _columns_as_in(docs, mixing.training_order(planned), used)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,16 +6,20 @@ import collections
 import os
 import random
 import re
+import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 import sentencepiece
+import zstandard
 from tokenizers import Tokenizer
 
-from vendora.llm import mixing, near_duplicates, pieces, quality_model, repetition, sharding, token_files, top_k, toxicity, warc
+from vendora.llm import jobs, mixing, near_duplicates, pieces, quality_model, repetition, sharding, token_files, top_k, toxicity, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ODD_TEXTS = [None, "", " ", "\n\n", "a", "▁a  b", "é é 😀 \x00", "<s> <|endoftext|> |", "it's 12,5.", " " * 600, "ab" * 400, "x y " * 3000]
+ODD_TEXTS = [None, "", " ", "\n\n", "a", "▁a  b", "é é 😀 \x00", "<s> <|endoftext|> |", "it's 12,5.", " " * 600, "ab" * 400, "x y " * 3000, "the" * 9000,
+             "ab" * 512 + " " + "ba" * 512, "information" * 27]
 
 
 def documents(spark, texts, **columns):
@@ -121,6 +125,27 @@ def test_archives_return_every_page(spark, workdir):
         assert row.payload == (payload if row.record_type == "response" else None)
 
 
+def test_archives_are_read_with_the_zstandard_library_alone(spark, workdir):
+    pages = spark.createDataFrame([(i, "http://x.test", f"<p>page {i}</p>" * 40) for i in range(300)], "page_id long, url string, html string")
+    folder = f"{workdir}/archives"
+    file = warc.write_archives(pages.coalesce(1), folder, "2024-01-01T00:00:00Z").filter("records > 0").first().file
+    raw = Path(folder, file).read_bytes()
+    assert raw[:4] == (0x184D2A5D).to_bytes(4, "little")
+    end = 8 + int.from_bytes(raw[4:8], "little")
+    reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(raw[8:end])).decompressobj()
+    assert reader.decompress(raw[end:]).startswith(b"WARC/1.1\r\n") and reader.unused_data.startswith(zstandard.FRAME_HEADER)
+
+
+def test_an_archive_of_another_writer_is_read(spark, workdir):
+    # made up: a warcinfo record, lower-case field names and no dictionary
+    head = "WARC/1.0\r\nwarc-type: {}\r\nwarc-record-id: <urn:x:{}>\r\nwarc-date: 2024-01-01T00:00:00Z\r\ncontent-type: {}\r\ncontent-length: {}\r\n\r\n"
+    info, page = b"software: other", b"HTTP/1.1 200 OK\r\ncontent-length: 2\r\n\r\nhi"
+    records = [head.format("warcinfo", 1, "application/warc-fields", len(info)).encode() + info, head.format("response", 2, "application/http", len(page)).encode() + page]
+    Path(workdir, "a.warc.zst").write_bytes(b"".join(zstandard.compress(r + b"\r\n\r\n") for r in records))
+    found = warc.read_archives(spark, workdir, spark.createDataFrame([("a.warc.zst", 2)], "file string, records long")).collect()
+    assert [(r.record_type, bytes(r.payload)) for r in found] == [("warcinfo", info), ("response", b"hi")]
+
+
 def test_a_cut_record_is_refused():
     record = warc.format_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:page:1>", "WARC-Date": "2024"}, b"block")
     assert warc.parse_record(record)[1] == b"block"
@@ -156,6 +181,26 @@ def test_shards_have_near_equal_bytes_and_few_slots_move(spark):
     assert all(r["max(slot)"] == r["count(1)"] - 1 for r in placed)
 
 
+def test_equal_texts_share_a_shard(spark, workdir):
+    texts = [None, "", "a", "b"] * 30 + [f"text {i}" * (i % 9) for i in range(900)]
+    documents(spark, texts).write.parquet(f"{workdir}/documents.parquet")
+    rows = jobs.document_shards(spark, workdir).collect()
+    shards = collections.defaultdict(set)
+    for row in rows:
+        shards[texts[row.doc_id] or ""].add(row.shard)
+        assert row.size == len(texts[row.doc_id] or "") + 8 and row.text_crc32 == zlib.crc32((texts[row.doc_id] or "").encode())
+    assert all(len(s) == 1 for s in shards.values())
+    for shard in {r.shard for r in rows}:
+        places = sorted(r.slot for r in rows if r.shard == shard)
+        assert places == list(range(len(places)))
+
+
+def test_a_document_without_an_id_does_not_break_its_group(spark):
+    rows = spark.createDataFrame([(None, "a b c d e f"), (2, "a b c d e f"), (1, "a b c d e f"), (None, "alone")], "doc_id long, text string")
+    found = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(rows).collect()), key=str)
+    assert found == [(1, 1, True), (2, 1, False), (None, 1, False), (None, None, True)]
+
+
 def test_mixture_meets_targets_in_training_order(spark):
     rows = [(i, None if i % 5 == 4 else f"s{i % 5 % 3}", 1 + i * 7 % 50) for i in range(3000)]
     planned = mixing.plan_mixture(spark.createDataFrame(rows, "doc_id long, source string, size long"))

@@ -31,12 +31,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard, of 24 with nearly equal bytes, and its place in the shard."""
+    """Every document's shard, of 24 with nearly equal bytes, and its place in the shard.
+
+    Documents with equal texts share a shard; a missing text is an empty one.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
     records = _table(spark, folder, "documents").select(
         "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        sharding.slot_of(["doc_id"]).alias("virtual_slot"),
-    )
+        F.coalesce("text", F.lit("")).alias("content"),
+    ).withColumn("virtual_slot", sharding.slot_of(["content"])).drop("content")
     records = materialize(records, "record-sizes")
     maps = scratch_path(spark, "slot-map")
     sharding.save_slot_map(sharding.rebalance(sharding.slot_sizes(records, "size"), SHARDS), maps, version=1)
@@ -84,7 +87,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_path(spark, "archives")
     listing = warc.write_archives(_table(spark, folder, "pages"), archives, CAPTURE_DATE)
     records = warc.read_archives(spark, archives, listing, payloads=False)
-    page = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).try_cast("long")
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )

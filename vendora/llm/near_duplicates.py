@@ -196,12 +196,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     sets, for ``percent`` from 80.  Returns doc_id, n_shingles, component_id
     (the smallest doc_id that links reach, itself included) and kept (it is that
     document).  Documents without words or with a NULL text are linked with
-    nothing.  Rows with the same doc_id are one document of the graph.
+    nothing.  Rows with the same doc_id are one document of the graph.  A row
+    without an id belongs to the group of documents with the same shingles, never
+    stands for it, and is kept if there is none.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     described = documents.mapInArrow(_describe, "doc_id long, n_shingles long, same binary, bands array<long>")
     described = materialize(described, "signatures")
-    sets = described.filter("n_shingles > 0").groupBy("same").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("one"))
+    sets = described.filter("n_shingles > 0 and doc_id is not null").groupBy("same").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("one"))
     sets = materialize(sets.select("same", "one.*"), "distinct-sets")
 
     met = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
@@ -237,7 +239,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     # documents without shingles have a key of their own kind that no set has
     joined = described.drop("bands").join(of_set, "same", "left")
     joined = joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return joined.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return joined.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def keep_one_of_each_group(documents: DataFrame, percent: int = 80) -> DataFrame:

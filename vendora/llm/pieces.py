@@ -3,9 +3,10 @@
 Texts are normalised as the model says and cut into words, each with its
 leading blanks.  All distinct words of a batch lie in one flat array of
 symbols.  In each round every word finds the best pair of neighbouring symbols
-it can merge, and all words merge theirs, the leftmost first among equals, at
-once.  Words without a pair to merge leave the array.  This is the order in
-which the sentencepiece library merges, so the ids are the same.
+it can merge, and all words merge theirs at once, in all places where the
+sentencepiece library would merge it before it looks for another pair.  Words
+without a pair to merge leave the array.  The ids are the library's, for words
+of any length.
 
 Decoding gathers the bytes of all pieces of a batch at once.
 """
@@ -13,7 +14,6 @@ Decoding gathers the bytes of all pieces of a batch at once.
 from __future__ import annotations
 
 import codecs
-import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,8 +30,6 @@ from vendora.llm.words import released
 BLANK = "▁"
 #: Texts handled at once inside a batch, by characters.
 SLICE_CHARACTERS = 1 << 19
-#: A word of more symbols is merged with a heap: rounds over it would take quadratic time.
-LONG_WORD = 256
 
 _BLANK_BYTES = BLANK.encode()
 _NEVER = np.iinfo(np.int32).max
@@ -75,6 +73,8 @@ class PieceModel:
         self.pairs, self.joined = np.append(table[:, 0], np.iinfo(np.int64).max), np.append(table[:, 1], 0)
         self.ranks = np.append(ranks[table[:, 1]], _NEVER).astype(np.int32)
 
+        #: Symbols further apart than this never end up in one piece with what lies between.
+        self.reach = 2 * max(map(len, plain), default=1)
         surfaces = [b"" if s else p.replace(BLANK, " ").encode() for p, s in zip(pieces, special, strict=True)]
         surfaces[self.unknown_id] = " ⁇ ".encode()
         for byte, i in enumerate(self.byte_ids):
@@ -98,15 +98,14 @@ class PieceModel:
         Characters without a symbol are negative and never merge.
         """
         results, order = [], []
+        none = len(self.pairs) - 1
         words, symbols = np.arange(len(sizes)), symbols.copy()
-        ends = np.cumsum(sizes)
-        found = np.full(len(symbols), len(self.pairs) - 1, np.int32)
+        found = np.full(len(symbols), none, np.int32)
         found[:-1] = self.find_pairs(symbols[:-1], symbols[1:])
-        found[ends - 1] = len(self.pairs) - 1
+        found[np.cumsum(sizes) - 1] = none
         while len(words):
-            starts = np.cumsum(sizes) - sizes
             ranks = self.ranks[found]
-            best = np.minimum.reduceat(ranks, starts)
+            best = np.minimum.reduceat(ranks, np.cumsum(sizes) - sizes)
             going = best != _NEVER
             if not going.all():
                 kept = np.repeat(going, sizes)
@@ -116,54 +115,45 @@ class PieceModel:
                 words, sizes, best = words[going], sizes[going], best[going]
                 if not len(words):
                     break
-                starts = np.cumsum(sizes) - sizes
-            hits = np.flatnonzero(ranks == np.repeat(best, sizes))
-            left = hits[np.searchsorted(hits, starts)]
+            ends = np.cumsum(sizes)
+            left = self._merged_at_once(np.flatnonzero(ranks == np.repeat(best, sizes)), symbols, found, ends)
             symbols[left] = self.joined[found[left]]
             remains = np.ones(len(symbols), bool)
             remains[left + 1] = False
+            sizes = sizes - np.bincount(np.searchsorted(ends, left, "right"), minlength=len(sizes))
             symbols, found = symbols[remains], found[remains]
             left = left - np.arange(len(left))
-            sizes = sizes - 1
-            starts = np.cumsum(sizes) - sizes
-            last = left == starts + sizes - 1
-            found[left[last]] = len(self.pairs) - 1
-            inner = left[~last]
-            found[inner] = self.find_pairs(symbols[inner], symbols[inner + 1])
-            inner = left[left > starts]
-            found[inner - 1] = self.find_pairs(symbols[inner - 1], symbols[inner])
+            new = np.concatenate([left, left[left > 0] - 1])
+            new = new[new < len(symbols) - 1]
+            found[new] = self.find_pairs(symbols[new], symbols[new + 1])
+            found[np.cumsum(sizes) - 1] = none
         numbers = np.concatenate([n for n, _ in order])
         counts = np.concatenate([c for _, c in order])
         flat, starts = np.concatenate(results), np.cumsum(counts) - counts
         back = np.argsort(numbers)
         return flat[spread(starts[back], counts[back])], counts[back]
 
-    def merge_long(self, symbols: np.ndarray) -> np.ndarray:
-        """``merge`` for one long word, in time near its length."""
-        symbols = symbols.tolist()
-        before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
-        waiting: list[tuple[int, int, int, int, int]] = []
-
-        def offer(lefts: list[int]) -> None:
-            lefts = [i for i in lefts if i >= 0 and after[i] >= 0]
-            rights = [after[i] for i in lefts]
-            pairs = self.find_pairs(np.array([symbols[i] for i in lefts], np.int64), np.array([symbols[i] for i in rights], np.int64))
-            for i, j, at in zip(lefts, rights, pairs.tolist(), strict=True):
-                if at < len(self.pairs) - 1:
-                    heapq.heappush(waiting, (int(self.ranks[at]), i, symbols[i], symbols[j], int(self.joined[at])))
-
-        offer(list(range(len(symbols))))
-        while waiting:
-            _, i, left, right, joined = heapq.heappop(waiting)
-            j = after[i]
-            if symbols[i] != left or j < 0 or symbols[j] != right:
-                continue
-            symbols[i], symbols[j] = joined, None
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            offer([before[i], i])
-        return np.array([s for s in symbols if s is not None], np.int64)
+    def _merged_at_once(self, hits: np.ndarray, symbols: np.ndarray, found: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Of all places of their words' best pairs, those that can merge in one round.
+
+        The library merges the leftmost place first and looks again.  The next one
+        follows, unless the first merge made a pair that goes before it.  Such a
+        pair can only grow a piece, so it matters to places near by, not to others.
+        """
+        step = np.diff(hits, prepend=-2)
+        run = np.maximum.accumulate(np.where(step != 1, np.arange(len(hits)), 0))
+        hits = hits[(np.arange(len(hits)) - run) % 2 == 0]  # of overlapping places every other one
+        joined, rank = self.joined[found[hits]], self.ranks[found[hits]]
+        word = np.searchsorted(ends, hits, "right")
+        after = np.minimum(hits + 2, len(symbols) - 1)
+        right = np.where(hits + 2 < ends[word], symbols[after], -1)
+        follows = np.append(False, hits[1:] == hits[:-1] + 2) & (np.append(-1, word[:-1]) == word)
+        before = np.where(follows, np.append(0, joined[:-1]), symbols[np.maximum(hits - 1, 0)])
+        before = np.where(hits > np.append(0, ends)[word], before, -1)
+        sooner = (self.ranks[self.find_pairs(joined, right)] <= rank) | (self.ranks[self.find_pairs(before, joined)] <= rank)
+        apart = np.append(True, (np.diff(hits) > self.reach) | (np.diff(word) > 0))
+        earlier = np.cumsum(sooner) - sooner
+        return hits[earlier == earlier[np.maximum.accumulate(np.where(apart, np.arange(len(hits)), 0))]]
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words and each word's count; characters the model lacks become their bytes."""
@@ -171,22 +161,7 @@ class PieceModel:
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
         known = self.characters[points].astype(np.int64)
         symbols = np.where(known >= 0, known, -1 - points)
-        long = sizes > LONG_WORD
-        if long.any():
-            parts, counts, starts = [], [], np.cumsum(sizes) - sizes
-            for i in np.flatnonzero(long):
-                parts.append(self.merge_long(symbols[starts[i] : starts[i] + sizes[i]]))
-                counts.append(len(parts[-1]))
-            short = symbols[np.repeat(~long, sizes)]
-            merged, merged_counts = self.merge(short, sizes[~long]) if len(short) else (short, sizes[~long])
-            all_counts = np.zeros(len(words), np.int64)
-            all_counts[~long], all_counts[long] = merged_counts, counts
-            flat = np.zeros(int(all_counts.sum()), np.int64)
-            is_long = np.repeat(long, all_counts)
-            flat[~is_long], flat[is_long] = merged, np.concatenate(parts)
-            symbols, sizes = flat, all_counts
-        else:
-            symbols, sizes = self.merge(symbols, sizes)
+        symbols, sizes = self.merge(symbols, sizes)
         lacking = (symbols < 0) | (symbols >= self.pieces)
         if not lacking.any():
             return symbols, sizes

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLOTS = 4096
+#: The records of a slot are numbered in so many parts, so that no task numbers all rows of a very common key.
+PARTS = 32
 #: A shard keeps its slots up to this many times an equal share of the bytes.
 TOLERANCE = 1.01
 
@@ -81,14 +83,18 @@ def load_slot_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
 def assign_shards(records: DataFrame, slot_map: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's place in its shard, counted from 0 without gaps.
 
-    A shard holds its virtual slots one after another, and the records of a
-    virtual slot by ``order``.  Places are numbered inside each virtual slot
-    and shifted by the rows of the slots before it, so no task sees a shard.
-    The broadcast map has one row per virtual slot.
+    A shard holds its virtual slots one after another, and a slot's records in
+    ``PARTS`` parts by ``order``.  Places are numbered inside each part and
+    shifted by the rows of the parts before it, so no task sees a shard or a
+    whole slot.  ``order`` should tell records apart.  The broadcast table has at
+    most one row per slot and part.
     """
-    earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    places = slot_map.select("virtual_slot", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("virtual_slot").orderBy(*order)
-    numbered = records.withColumn("inside", F.row_number().over(inside) - 1)
-    joined = numbered.join(F.broadcast(places), "virtual_slot")
-    return joined.withColumn("slot", F.col("before") + F.col("inside")).drop("before", "inside")
+    records = records.withColumn("_part", F.pmod(F.xxhash64(*order, F.lit(1)), F.lit(PARTS)))
+    parts = records.groupBy("virtual_slot", "_part").agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("shard").orderBy("virtual_slot", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    places = parts.join(F.broadcast(slot_map.select("virtual_slot", "shard")), "virtual_slot")
+    places = places.select("virtual_slot", "_part", "shard", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("virtual_slot", "_part").orderBy(*order)
+    numbered = records.withColumn("_inside", F.row_number().over(inside) - 1)
+    joined = numbered.join(F.broadcast(places), ["virtual_slot", "_part"])
+    return joined.withColumn("slot", F.col("_before") + F.col("_inside")).drop("_before", "_inside", "_part")

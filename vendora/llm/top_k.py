@@ -85,10 +85,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """For each query its ``k`` candidates with the highest inner product (all, if fewer).
 
     Both sides have vec_id and ``vector`` as from ``integer_vectors``.  A query
-    is not its own candidate.  Equal scores rank by the smaller vec_id.  Vectors
+    is not its own candidate.  A query given twice is used once, as its smallest
+    row; a candidate given twice is two candidates.  Equal scores rank by the smaller vec_id.  Vectors
     of different lengths are never compared.  Returns query_id, rank from 1,
     vec_id and score.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     parts = max(1, -(-candidates.count() // CANDIDATE_BLOCK))
 

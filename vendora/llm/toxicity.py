@@ -52,6 +52,8 @@ class ToxicityModel:
     narrow: list[str]
     trees: GBTClassificationModel | None
     curve: IsotonicRegressionModel | None
+    #: The score of every text where one label was given only.
+    share: float = 0.0
 
 
 def _word_hashes(words: list[str]) -> np.ndarray:
@@ -164,7 +166,9 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     examples = materialize(examples, "toxicity-examples").cache()
     fifth = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(5)) == 0
     if examples.filter(~fifth).select("label").distinct().count() < 2:
-        return ToxicityModel(wide, narrow, None, None)
+        share = examples.agg(F.avg("label")).first()[0] or 0.0
+        examples.unpersist()
+        return ToxicityModel(wide, narrow, None, None, share)
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=1).fit(examples.filter(~fifth).coalesce(4))
     held = trees.transform(examples.filter(fifth)).select("label", vector_to_array("probability")[1].alias("raw"))
     curve = IsotonicRegression(featuresCol="raw").fit(held) if held.head(1) else None
@@ -182,7 +186,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     others = [c for c in documents.columns if c != "text"]
     described = add_features(documents, model.wide, model.narrow)
     if model.trees is None:
-        return described.select(*others, F.lit(0.0).alias("score"))
+        return described.select(*others, F.lit(model.share).alias("score"))
     scored = model.trees.transform(described.withColumn("features", array_to_vector("features")))
     scored = scored.select(*others, vector_to_array("probability")[1].alias("raw"))
     if model.curve is None:

@@ -40,6 +40,9 @@ BATCH_BYTES = 1 << 23
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 REQUIRED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length")
 
+#: Field names in the spelling used here; archives may write them in any case.
+FIELD_NAMES = {name.lower(): name for name in (*REQUIRED, "WARC-Target-URI", "WARC-Refers-To", "WARC-Payload-Digest", "Content-Type")}
+
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, refers_to string, "
     "payload_digest string, payload_bytes long, payload binary"
@@ -60,7 +63,8 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     """The named fields and the block of one record, after checking its form and length."""
     head, gap, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines if ": " in line)
+    named = (line.partition(":") for line in lines if ":" in line)
+    fields = {FIELD_NAMES.get(name.lower(), name): value.strip() for name, _, value in named}
     if not gap or not version.startswith("WARC/1.") or any(name not in fields for name in REQUIRED):
         raise DamagedArchive(f"not a WARC record: {head[:80]!r}")
     length = int(fields["Content-Length"])
@@ -69,6 +73,15 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:length]
 
 
+def split_payload(fields: dict[str, str], block: bytes) -> tuple[bytes, int]:
+    """A record's payload and the size it should have: what follows an HTTP header, or the whole block."""
+    if not fields.get("Content-Type", "").startswith("application/http"):
+        return block, len(block)
+    http, _, payload = block.partition(b"\r\n\r\n")
+    sizes = [line.partition(b":")[2] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+    return payload, int(sizes[-1]) if sizes else len(payload)
+
+
 def payload_digest(payload: bytes) -> str:
     """SHA-1 in upper-case base32."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -114,7 +127,8 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=3, dict_data=shared)
         file, records = new_file_name(".warc.zst"), 0
-        with own_system.open_output_stream(f"{own_root}/{file}") as out:
+        # records are compressed one by one here; the stream itself must not compress them again
+        with own_system.open_output_stream(f"{own_root}/{file}", compression=None) as out:
             if dictionary:
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
             for batch in released(batches):
@@ -148,6 +162,8 @@ def read_frames(stream: pa.NativeFile) -> Iterator[bytes]:
         raw, head = stream.read(size), b""
         if len(raw) != size:
             raise DamagedArchive("the dictionary is cut off")
+        if raw[:4] == zstandard.FRAME_HEADER:
+            raw = zstandard.ZstdDecompressor().decompressobj().decompress(raw)
         shared = zstandard.ZstdCompressionDict(raw)
     decompressor, waiting = zstandard.ZstdDecompressor(dict_data=shared), head
     while waiting or (waiting := stream.read(READ_BYTES)):
@@ -175,13 +191,12 @@ def read_archives(spark: SparkSession, folder: str, archives: DataFrame, payload
         for batch in released(batches):
             for file, records in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 rows, held, seen = [], 0, 0
-                with system.open_input_stream(f"{root}/{file}") as stream:
+                with system.open_input_stream(f"{root}/{file}", compression=None) as stream:
                     for record in read_frames(stream):
                         fields, block = parse_record(record)
-                        http, _, payload = block.partition(b"\r\n\r\n")
-                        size = int(http.rpartition(b"Content-Length: ")[2])
-                        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+                        payload, size = split_payload(fields, block)
                         whole = fields["WARC-Type"] != "revisit"
+                        digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or (payload_digest(payload) if whole else None)
                         if whole and (len(payload) != size or payload_digest(payload) != digest):
                             raise DamagedArchive(f"the payload of {fields['WARC-Record-ID']} doesn't match its header")
                         rows.append((
