@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.fixture_data import raw_tables
 from vendora.operators.aggregates import profile_columns
-from vendora.plans.quality_gate import replace_silver_if_sound
+from vendora.plans import pipeline
+from vendora.plans.quality_gate import CHECKS, replace_silver_if_sound
 from vendora.sources.silver import read_silver
 
 
@@ -14,6 +17,9 @@ def _complete(spark):
     raw["customers"] = raw["customers"].selectExpr("*", "'0' as customer_zip_code_prefix")
     raw["order_payments"] = raw["order_payments"].selectExpr("*", "1L as payment_installments")
     raw["sellers"] = raw["sellers"].selectExpr("*", "'0' as seller_zip_code_prefix")
+    for name in ("order_reviews", "products"):
+        missing = CHECKS[{"order_reviews": "reviews"}.get(name, name)].required.difference(raw[name].columns)
+        raw[name] = raw[name].selectExpr("*", *[f"cast(null as string) as {c}" for c in sorted(missing)])
     return raw
 
 
@@ -44,6 +50,32 @@ def test_one_failing_table_leaves_all_silver_as_it_was(spark, workdir):
     assert set(spark.read.parquet(f"{silver}/customers").inputFiles()) == before
 
 
+def test_a_lookup_without_its_columns_fails_the_table_that_needs_it(spark, workdir):
+    raw, silver = _complete(spark), f"{workdir}/silver"
+    replace_silver_if_sound(spark, raw, silver, f"{workdir}/quarantine")
+    before = {t: set(spark.read.parquet(f"{silver}/{t}").inputFiles()) for t in CHECKS}
+    broken = raw | {"category_translation": raw["category_translation"].drop("product_category_name_english")}
+    report = replace_silver_if_sound(spark, broken, silver, f"{workdir}/quarantine")
+    assert [r.table_name for r in report.collect() if not r.passed] == ["products"]
+    assert {t: set(spark.read.parquet(f"{silver}/{t}").inputFiles()) for t in CHECKS} == before
+
+
+def test_a_failing_write_leaves_all_silver_as_it_was(spark, workdir, monkeypatch):
+    raw, silver, write = _complete(spark), f"{workdir}/silver", pipeline.write_silver
+    replace_silver_if_sound(spark, raw, silver, f"{workdir}/quarantine")
+    before = {t: set(spark.read.parquet(f"{silver}/{t}").inputFiles()) for t in CHECKS}
+
+    def failing(df, root, table):
+        if table == list(CHECKS)[4]:
+            raise OSError("disk full")
+        return write(df, root, table)
+
+    monkeypatch.setattr(pipeline, "write_silver", failing)
+    with pytest.raises(OSError, match="disk full"):
+        replace_silver_if_sound(spark, raw, silver, f"{workdir}/quarantine")
+    assert {t: set(spark.read.parquet(f"{silver}/{t}").inputFiles()) for t in CHECKS} == before
+
+
 def test_profile_counts_filled_and_distinct_values(spark):
     table = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "id long, `odd.name` string")
     rows = profile_columns({"t": table, "empty": table.limit(0)}, skip=["id"]).collect()
