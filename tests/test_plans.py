@@ -15,8 +15,9 @@ JOBS = sorted(
     if fn.__module__ == jobs.__name__ and not name.startswith("_")
 )
 
-# Jobs with a window over a few rows: one numbers its top-k rows after the limit, one compares the months of a cohort.
-WINDOWED = {"top_products_by_revenue", "buyer_retention"}
+# Jobs with windows that don't grow with the data: over the rows of a top-k limit, the months
+# of a cohort, the days of the calendar, or the distinct values inside a narrow range.
+WINDOWED = {"top_products_by_revenue", "buyer_retention", "open_orders_per_day", "category_growth", "buyer_segments"}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -20,7 +20,7 @@ from vendora.operators.joins import lookup_translate
 from vendora.operators.keys import align_to_target, assign_surrogate_keys
 from vendora.operators.median import approx_median, impute_median
 from vendora.operators.nulls import cast_doubles, drop_null_keys, parse_timestamps
-from vendora.plans import buyer_counts, cleaning, dimensions, facts, order_reports, reports, warehouse
+from vendora.plans import buyer_counts, city_names, cleaning, dimensions, facts, order_reports, reports, warehouse
 from vendora.plans.schema import DIM_SELLER
 from vendora.scratch import scratch_path
 from vendora.sources.tables import read_table, read_tables
@@ -416,3 +416,9 @@ def buyers_by_date_range(spark: SparkSession, folder: str) -> DataFrame:
     buyer_counts.store_daily_summaries(spark, buyer_counts.daily_summaries(silver["orders"], silver["customers"]), root)
     stored = buyer_counts.read_daily_summaries(spark, root)
     return buyer_counts.buyers_between(stored, buyer_counts.month_ranges(stored))
+
+
+def place_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each spelling of a city and the place that it means."""
+    silver = _silver(spark, folder)
+    return city_names.unify_city_names(silver["customers"], silver["sellers"])
