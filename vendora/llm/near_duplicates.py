@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendora.llm.components import connected_components
+from vendora.llm.likely import mark_likely
 from vendora.llm.words import mix, released, text_slices, window_hashes
 from vendora.scratch import materialize
 
@@ -215,9 +216,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     different = materialize(different.select("bucket", _blocks(F.col("members"), F.col("shingles")).alias("blocks")), "buckets")
     members = materialize(met.join(different, "bucket").select("bucket", "blocks", "doc_id", "n_shingles"), "bucket-members")
 
-    wanted = members.select("doc_id").distinct()
+    wanted = materialize(members.select("doc_id").distinct(), "compared-documents")
+    texts = mark_likely(documents, wanted, ["doc_id"]).filter("likely").select("doc_id", "text")
     # sort-merge joins at every size: texts and sets are far too large to be met by a broadcast when the input grows
-    full = materialize(documents.join(wanted.hint("merge"), "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary"), "full-sets")
+    full = materialize(texts.join(wanted.hint("merge"), "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary"), "full-sets")
 
     def compare(tile: pa.Table) -> pa.Table:
         raw = tile["shingles"].to_pylist()
