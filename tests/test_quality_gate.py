@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tests.fixture_data import raw_tables
+from tests.plans import plan_text
 from vendora.operators.aggregates import profile_columns
 from vendora.plans import pipeline
-from vendora.plans.quality_gate import CHECKS, replace_silver_if_sound
+from vendora.plans.quality_gate import CHECKS, replace_silver_if_sound, rows_without_keys
 from vendora.sources.silver import read_silver
+from vendora.sources.tables import read_table
 
 
 def _complete(spark):
@@ -39,6 +41,13 @@ def test_counts_and_quarantine(spark, workdir):
     assert {(r.order_id, r._table_name, r._reason) for r in away} == {("o1", "orders", "no customer_id"), ("o4", "orders", "no customer_id")}
 
 
+def test_the_search_for_missing_keys_reaches_the_scan(spark, sf0001):
+    plan = plan_text(rows_without_keys("orders", read_table(spark, sf0001, "market_orders")))
+    assert "PushedFilters: [Or(IsNull(order_id),IsNull(customer_id))]" in plan
+    # every review stays in its table, so none is read
+    assert "Scan parquet" not in plan_text(rows_without_keys("reviews", read_table(spark, sf0001, "order_reviews")))
+
+
 def test_one_failing_table_leaves_all_silver_as_it_was(spark, workdir):
     raw, silver = _complete(spark), f"{workdir}/silver"
     replace_silver_if_sound(spark, raw, silver, f"{workdir}/quarantine")

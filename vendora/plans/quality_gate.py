@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +48,15 @@ class TableChecks:
     lookup: str | None = None
     lookup_columns: tuple[str, ...] = ()
 
+    @property
+    def identifying(self) -> set[str]:
+        """Columns that tell which rows stay."""
+        return {*self.keys} | ({self.once_per} if self.once_per else set())
+
     @property
     def required(self) -> set[str]:
         """Columns without which the table fails; times may be absent."""
-        return {*self.keys, *self.money, *self.others} | ({self.once_per} if self.once_per else set())
+        return self.identifying | {*self.money, *self.others}
 
 
 CHECKS = {
@@ -90,27 +97,37 @@ def _unparsed(rows: DataFrame, checks: TableChecks) -> list:
     return [F.count_if(F.col(quote_name(c)).isNotNull() & value.isNull()) for c, value in parsed.items() if c in texts]
 
 
+def rows_without_keys(name: str, raw: DataFrame) -> DataFrame:
+    """The raw rows that the cleaner of a silver table drops for want of a key, with the reason.
+
+    Without one of its key columns no row of a table has a key.  The test is a
+    plain ``IS NULL``, which reaches the Parquet scan: row groups without a
+    missing key are skipped, and a table whose rows need no key is not read.
+    """
+    absent = sorted(CHECKS[name].identifying.difference(raw.columns))
+    if absent:
+        keyless, missing = raw, [F.lit(c) for c in absent]
+    else:
+        nulls = {c: F.col(quote_name(c)).isNull() for c in CHECKS[name].keys}
+        keyless = raw.where(reduce(or_, nulls.values(), F.lit(False)))
+        missing = [F.when(null, F.lit(c)) for c, null in nulls.items()]
+    return keyless.withColumns({"_table_name": F.lit(name), "_reason": F.concat(F.lit("no "), F.concat_ws(", ", *missing))})
+
+
 def check_table(name: str, tables: Mapping[str, DataFrame], quarantine: str) -> tuple:
     """Count what the cleaner of one silver table would do, and quarantine rows without a key.
 
-    Returns a row of ``REPORT_SCHEMA``.  Without one of its key columns no row
-    of a table has a key.
+    Returns a row of ``REPORT_SCHEMA``.
     """
     checks = CHECKS[name]
     raw = tables[checks.raw]
-    keyed = {*checks.keys} | ({checks.once_per} if checks.once_per else set())
-    if keyed.issubset(raw.columns):
-        missing = [F.when(F.col(quote_name(c)).isNull(), F.lit(c)) for c in checks.keys]
+    kept_rows, unparsed = 0, []
+    if checks.identifying.issubset(raw.columns):
         with_keys = drop_null_keys(raw, checks.keys)
         kept = dedup_by_key(with_keys, [checks.once_per]) if checks.once_per else dedup_rows(with_keys)
         kept_rows, *unparsed = kept.agg(F.count(F.lit(1)), *_unparsed(raw, checks)).first()
-    else:
-        missing = [F.lit(c) for c in sorted(keyed.difference(raw.columns))]
-        kept_rows, unparsed = 0, []
-    reason = F.concat_ws(", ", *missing)
-    keyless = raw.withColumns({"_table_name": F.lit(name), "_reason": reason}).where(F.col("_reason") != "")
-    keyless = keyless.withColumn("_reason", F.concat(F.lit("no "), F.col("_reason")))
-    keyless_rows, raw_rows = write_counted(keyless, f"{quarantine.rstrip('/')}/{name}"), raw.count()
+    # the count of all rows comes from the files' footers
+    keyless_rows, raw_rows = write_counted(rows_without_keys(name, raw), f"{quarantine.rstrip('/')}/{name}"), raw.count()
     complete = checks.lookup is None or set(checks.lookup_columns).issubset(tables[checks.lookup].columns)
     passed = complete and checks.required.issubset(raw.columns) and kept_rows > 0
     return name, raw_rows, keyless_rows, raw_rows - keyless_rows - kept_rows, kept_rows, sum(unparsed), passed
