@@ -212,6 +212,38 @@ def test_mixture_meets_targets_in_training_order(spark):
     assert positions == sorted(positions) and 0 <= positions[0] and positions[-1] <= 1
 
 
+def test_mixture_targets_equal_a_plain_computation(spark):
+    # made-up sources whose names sort by code point; small ones with much weight reach three times their size
+    sizes = {"Z": 900, "a": 40, "b": 5, "é": 3000, "": 60, "\U0001f600": 7, None: 20}
+    rows = [(i, source, size // 5) for source, size in sizes.items() for i in range(5)]
+    sizes = {source: 5 * (size // 5) for source, size in sizes.items()}
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights, wanted, left = {s: 1 + i % 3 for i, s in enumerate(order)}, {}, set(order)
+    while True:
+        share = (sum(sizes.values()) - sum(wanted.values())) / sum(weights[s] for s in left)
+        full = {s for s in left if share * weights[s] > 3 * sizes[s]}
+        if not full:
+            break
+        wanted |= {s: 3 * sizes[s] for s in full}
+        left -= full
+    assert len(wanted) > 1
+    wanted |= {s: share * weights[s] for s in left}
+    found = mixing.plan_mixture(spark.createDataFrame(rows, "doc_id long, source string, size long")).select("source", "target").distinct().collect()
+    assert {r.source: r.target for r in found} == pytest.approx(wanted)
+
+
+def test_accuracies_of_known_labellers_are_found():
+    draw = np.random.default_rng(4)
+    known = np.array([0.97, 0.93, 0.9, 0.85, 0.8, 0.75, 0.65])
+    bad = draw.random(60_000) < 0.5
+    right, silent = draw.random((len(bad), len(known))) < known, draw.random((len(bad), len(known))) < 0.2
+    votes = np.where(silent, 0, np.where(right == bad[:, None], 2, 1))
+    patterns, which, counts = np.unique(votes @ 3 ** np.arange(len(known))[::-1], return_inverse=True, return_counts=True)
+    chances, accuracies = quality_model.estimate_labels(patterns, counts)
+    assert list(accuracies.values()) == pytest.approx(known, abs=0.02)
+    assert np.mean((chances[which] > 0.5) == bad) > 0.95
+
+
 def test_quality_model_rejects_marked_junk(spark):
     draw = random.Random(1)
     word = lambda: "".join(draw.choices("abcdefghij", k=draw.randint(2, 8)))
