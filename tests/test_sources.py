@@ -139,3 +139,13 @@ def test_changed_exports_are_read_by_column_name(spark, workdir):
     df = read_csv_export(spark, path, RAW_SCHEMAS["sellers"], multi_line=False)
     assert df.columns == ["seller_id", "seller_state", "remark"]
     assert [tuple(r) for r in df.collect()] == [("a", "SP", "1d")]
+
+
+def test_a_csv_file_in_pieces_reads_as_one(spark, workdir):
+    # Made-up rows; only the first piece has the header, and a field holds a line break.
+    for name, text in {"part-0": '\ufeff"id","note"\r\n"1","a\nb"\r\n', "part-1": '"2","id"\r\n', "part-2": '"3",NA\r\n'}.items():
+        with open(f"{workdir}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    got = read_csv_export(spark, workdir, pieces=True)
+    assert got.dtypes == [("id", "bigint"), ("note", "string")]
+    assert sorted(map(tuple, got.collect())) == [(1, "a\nb"), (2, "id"), (3, None)]

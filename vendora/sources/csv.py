@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from vendora.folders import entry_names
 from vendora.frames import literal_rows
 from vendora.functions._columns import quote_name
 
@@ -82,20 +83,22 @@ def read_csv_text(
     path: str,
     null_tokens: Iterable[str] = NULL_TOKENS,
     multi_line: bool = True,
+    pieces: bool = False,
 ) -> DataFrame:
     """All columns of a headed CSV export as text, NULL tokens turned into NULL.
 
     ``multi_line`` allows line breaks inside quoted fields; it makes each
-    file one task, so large exports should be split into many files.
+    file one task, so large exports should be split into many files.  With
+    ``pieces`` the files in the folder ``path`` are one CSV file cut between
+    rows: in order of their names, with the header in the first one only.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-    )
-    raw = reader.csv(path)
+    options = {"multiLine": multi_line, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    files = [path]
+    if pieces:
+        files = [f"{path.rstrip('/')}/{name}" for name in sorted(entry_names(spark, path)) if name[0] not in "._"]
+    raw = spark.read.options(header=True, **options).csv(files[0])
+    if len(files) > 1:
+        raw = raw.unionByName(spark.read.schema(raw.schema).options(header=False, **options).csv(files[1:]))
     renamed = {c: c.lstrip(_BYTE_ORDER_MARK) for c in raw.columns if c.startswith(_BYTE_ORDER_MARK)}
     if renamed:
         raw = raw.withColumnsRenamed(renamed)
@@ -116,6 +119,7 @@ def read_csv_export(
     schema: StructType | None = None,
     null_tokens: Iterable[str] = NULL_TOKENS,
     multi_line: bool = True,
+    pieces: bool = False,
 ) -> DataFrame:
     """Read a headed CSV export into typed rows.
 
@@ -124,9 +128,10 @@ def read_csv_export(
     ones follow as text, and ones that the file lacks are absent.  A file
     without a header gives no rows.  Without ``schema`` the columns keep the
     file's order and types are inferred over the whole file.  A header-only
-    file gives zero rows with the header's columns.
+    file gives zero rows with the header's columns.  ``multi_line`` and
+    ``pieces`` are as in ``read_csv_text``.
     """
-    text = read_csv_text(spark, path, null_tokens, multi_line)
+    text = read_csv_text(spark, path, null_tokens, multi_line, pieces)
     if schema is None:
         types = infer_column_types(text, text.columns)
         order = text.columns
