@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.fixture_data import raw_tables
 from vendora.plans import cleaning, dimensions, warehouse
+from vendora.plans.facts import build_fact_rows
 
 
 @pytest.fixture()
@@ -140,3 +141,11 @@ def test_loaded_keys_do_not_depend_on_partitioning(spark, silver, workdir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", original)
     assert contents[0] == contents[1]
+
+
+def test_short_keys_before_the_joins_give_the_same_fact_rows(spark, silver):
+    dims = {name: table for name, table in warehouse.first_load(silver).items() if name != "fact_sales"}
+    plain = warehouse.resolve_surrogate_keys(build_fact_rows(*(silver[t] for t in ("orders", "order_items", "payments", "reviews"))), dims)
+    keyed = warehouse.build_keyed_fact(silver, dims)
+    assert keyed.dtypes == plain.dtypes
+    assert sorted(map(str, keyed.collect())) == sorted(map(str, plain.collect()))

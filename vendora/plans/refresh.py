@@ -16,7 +16,6 @@ from vendora.folders import path_exists
 from vendora.functions.money import SUM_TYPE, round_money
 from vendora.operators.keys import max_key
 from vendora.plans import warehouse
-from vendora.plans.facts import build_fact_rows
 from vendora.plans.schema import DIMENSIONS
 from vendora.scratch import materialize
 from vendora.sources.switch import finish_moves, move_together, stage_rows, staging_folder, table_moves
@@ -99,8 +98,7 @@ def refresh_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root:
     finish_moves(spark, root)
     gold = warehouse.read_warehouse(spark, root)
     fact, dims = gold["fact_sales"], {name: gold[name] for name in DIMENSIONS}
-    built = build_fact_rows(*(silver[t] for t in ("orders", "order_items", "payments", "reviews")))
-    rebuilt = materialize(warehouse.resolve_surrogate_keys(built, dims), "rebuilt-fact")
+    rebuilt = materialize(warehouse.build_keyed_fact(silver, dims), "rebuilt-fact")
     changes = materialize(compare_orders(fact, rebuilt), "order-changes")
     changed = changes.where(F.col("change") != UNCHANGED).select("order_id")
     if changed.isEmpty():

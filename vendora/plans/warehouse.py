@@ -24,7 +24,7 @@ from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_s
 from vendora.plans.dimensions import dimension_candidates
 from vendora.plans.facts import build_fact_rows
 from vendora.plans.schema import DIMENSIONS, FACT_KEYS, FACT_SALES, WAREHOUSE_TABLES
-from vendora.scratch import materialize, temporary_copies
+from vendora.scratch import temporary_copies
 from vendora.sources.writes import write_counted
 
 # Fact loading modes: skip orders already loaded, or append everything again.
@@ -92,26 +92,52 @@ def resolve_surrogate_keys(fact_rows: DataFrame, dimensions: dict[str, DataFrame
     input row gives exactly one output row.  Adaptive execution broadcasts
     a dimension whose measured size is small; larger ones are
     shuffle-joined, and a key that overloads one task (such as a seller with
-    a tenth of all items) is split across several.
+    a tenth of all items) is split across several.  Keys that the rows hold
+    already stay as they are, see ``build_keyed_fact``.
     """
     resolved = fact_rows
     for dimension_name, key, natural_key in FACT_KEYS:
+        if key in fact_rows.columns:
+            continue
         pairs = dimensions[dimension_name].select(natural_key, key)
         resolved = resolved.join(pairs, natural_key, "left")
     return resolved.select(*[f.name for f in FACT_SALES.fields if f.name != "order_item_sk"])
 
 
+def build_keyed_fact(silver: Mapping[str, DataFrame], dimensions: dict[str, DataFrame]) -> DataFrame:
+    """The fact rows of the silver tables with surrogate keys, not numbered yet.
+
+    The same rows as ``resolve_surrogate_keys`` of ``build_fact_rows``.  Accounts,
+    products and sellers are swapped for their short keys before items meet their
+    orders, so that long ids don't travel through every later shuffle.
+    """
+    found = {}
+
+    def swapped(rows: DataFrame, names: list[str]) -> DataFrame:
+        for dimension_name, key, natural_key in FACT_KEYS:
+            if dimension_name in names:
+                pairs = dimensions[dimension_name].select(natural_key, key)
+                rows = rows.join(pairs, natural_key, "left").drop(natural_key).withColumnRenamed(key, natural_key)
+                found[natural_key] = key
+        return rows
+
+    orders = swapped(silver["orders"].select("order_id", "customer_id", "order_purchase_timestamp"), ["dim_customer"])
+    columns = ["order_id", "product_id", "seller_id", "price", "freight_value"]
+    items = swapped(silver["order_items"].select(*columns), ["dim_product", "dim_seller"])
+    rows = build_fact_rows(orders, items, silver["payments"], silver["reviews"])
+    return resolve_surrogate_keys(rows.withColumnsRenamed(found), dimensions)
+
+
 def number_fact_rows(resolved: DataFrame, start_after: int = 0) -> DataFrame:
     """Give resolved fact rows contiguous ``order_item_sk`` values after ``start_after``.
 
     Rows are ranked by all their columns, so the keys depend only on the data
     (not on partitioning); identical rows, two units of a product, are the
-    only ties and get consecutive keys.  The rows are stored once before
-    ranking, so the range partitioner samples stored rows instead of running
-    the fact build a second time.
+    only ties and get consecutive keys.  The range partitioner samples the last
+    step of the fact build, whose inputs are shuffled by then, so the rows are
+    stored once only, in ranked order.
     """
-    staged = materialize(resolved, "fact-batch")
-    keyed = assign_surrogate_keys(staged, FACT_ORDER, "order_item_sk", start_after=start_after)
+    keyed = assign_surrogate_keys(resolved, FACT_ORDER, "order_item_sk", start_after=start_after)
     return keyed.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SALES.fields])
 
 
@@ -314,8 +340,9 @@ def dimension_batch(
     it is already known.
     """
     dim = DIMENSIONS[dimension_name]
-    new_rows = anti_join_new_rows(candidates, loaded, [dim.natural_key])
     start = max_key(loaded, dim.key) if start_after is None else start_after
+    # an empty table goes to every task, so that candidates are not shuffled to meet it
+    new_rows = anti_join_new_rows(candidates, loaded if start else loaded.hint("broadcast"), [dim.natural_key])
     return key_dimension(new_rows, dimension_name, start_after=start)
 
 
@@ -367,15 +394,15 @@ def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str
         raise ValueError(f"unknown fact load mode {mode!r}")
     warehouse = read_warehouse(spark, root)
     fact = warehouse["fact_sales"]
-    orders, items, payments, reviews = (silver[t] for t in ("orders", "order_items", "payments", "reviews"))
-    if mode == NEW_ORDERS:
+    last_key = max_key(fact, "order_item_sk")
+    rows = {t: silver[t] for t in ("orders", "order_items", "payments", "reviews")}
+    if mode == NEW_ORDERS and last_key:
         # Narrow everything to orders not loaded yet before building: the
         # silver tables hold the whole history, the new orders are few.
-        orders = anti_join_new_rows(orders, fact.select("order_id").distinct(), ["order_id"])
-        new_ids = orders.select("order_id")
-        items, payments, reviews = (t.join(new_ids, "order_id", "left_semi") for t in (items, payments, reviews))
-    rows = build_fact_rows(orders, items, payments, reviews)
+        new = anti_join_new_rows(rows["orders"], fact.select("order_id").distinct(), ["order_id"])
+        new_ids = new.select("order_id")
+        rows = {t: new if t == "orders" else table.join(new_ids, "order_id", "left_semi") for t, table in rows.items()}
     dims = {name: warehouse[name] for name in DIMENSIONS}
-    keyed = number_fact_rows(resolve_surrogate_keys(rows, dims), start_after=max_key(fact, "order_item_sk"))
+    keyed = number_fact_rows(build_keyed_fact(rows, dims), start_after=last_key)
     ensure_valid({"fact_sales": keyed}, {**dims, "fact_sales": fact})
     return write_counted(keyed, table_path(root, "fact_sales"), "append")
