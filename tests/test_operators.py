@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from vendora.operators import (
     lower_median,
     top_k,
 )
+from vendora.operators.dedup import _alone_and_repeated
 
 
 def _first_by_others(rows, key_index):
@@ -191,3 +193,17 @@ def test_no_operator_plan_runs_python(spark):
     ]
     for plan in plans:
         assert not runs_python(plan)
+
+
+def test_stored_rows_are_deduplicated_alike_and_only_repeats_are_shuffled(spark, workdir):
+    rng = random.Random(3)
+    rows = [(rng.choice([None, *range(300)]), rng.choice(["x", "y", None]), rng.choice([1.0, 2.0, None])) for _ in range(400)]
+    spark.createDataFrame(rows, "k int, s string, d double").write.parquet(f"{workdir}/rows")
+    df = spark.read.parquet(f"{workdir}/rows")
+    text = lambda found: sorted(map(str, found.collect()))
+    assert text(dedup_by_key(df, ["k"], stored=True)) == text(dedup_by_key(df, ["k"]))
+    assert text(dedup_rows(df, stored=True)) == text(dedup_rows(df))
+    alone, repeated = _alone_and_repeated(df, ["k"])
+    counts = Counter(k for k, _, _ in rows)
+    assert Counter(r.k for r in alone.collect()) == {k: 1 for k, n in counts.items() if n == 1}
+    assert Counter(r.k for r in repeated.collect()) == {k: n for k, n in counts.items() if n > 1}

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendora.llm.components import connected_components
-from vendora.llm.likely import mark_likely
+from vendora.operators.likely import mark_likely
 from vendora.llm.words import mix, released, text_slices, window_hashes
 from vendora.scratch import materialize
 

@@ -35,7 +35,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendora.llm.likely import mark_likely
+from vendora.operators.likely import mark_likely
 from vendora.llm.word_ids import spread
 from vendora.llm.words import mix, released
 from vendora.scratch import materialize

@@ -73,6 +73,7 @@ def build_silver_tables(
 
     ``tables`` limits the run to some silver tables (default: all seven).
     The translation lookup is read by the product cleaner but not written.
+    ``bronze`` holds stored tables: each is read several times.
     The tables are written by concurrent jobs; ``finished`` is called with each
     table's name once it is written.
     """
@@ -80,7 +81,7 @@ def build_silver_tables(
 
     def clean_one(name: str) -> WrittenTable:
         cleaner, sources = cleaning.SILVER_TABLES[name]
-        rows = write_silver(cleaner(*[bronze[s] for s in sources]), silver_root, name)
+        rows = write_silver(cleaner(*[bronze[s] for s in sources], stored=True), silver_root, name)
         log.info("silver %s: %d rows written to %s", name, rows, silver_path(silver_root, name))
         if finished is not None:
             finished(name)
