@@ -17,6 +17,7 @@ from vendora.sources.snapshots import (
     snapshot_path,
     write_snapshot,
 )
+from vendora.sources.writes import write_counted
 
 # A review export in a spreadsheet's style, made up for the test: byte-order
 # mark, CR LF line ends, a quoted comma, a doubled quote, a line break inside
@@ -149,3 +150,8 @@ def test_a_csv_file_in_pieces_reads_as_one(spark, workdir):
     got = read_csv_export(spark, workdir, pieces=True)
     assert got.dtypes == [("id", "bigint"), ("note", "string")]
     assert sorted(map(tuple, got.collect())) == [(1, "a\nb"), (2, "id"), (3, None)]
+
+
+def test_stored_tables_are_packed_with_zstd(spark, workdir):
+    assert write_counted(spark.range(5), f"{workdir}/table") == 5
+    assert all(".zstd." in name for name in os.listdir(f"{workdir}/table") if name.endswith(".parquet"))

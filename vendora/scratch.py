@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendora.folders import remove_folder
 
+#: Stored tables are mostly ids and text, which zstd packs far smaller than Spark's default does.
+COMPRESSION = "zstd"
+
 _handed_out: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch_paths", default=None)
 
 
@@ -77,5 +80,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     stages read the stored rows instead of recomputing them.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.parquet(path)

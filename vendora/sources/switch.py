@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.folders import entry_names, move, path_exists, read_note, write_note
+from vendora.scratch import COMPRESSION
 
 
 def staging_folder(root: str) -> str:
@@ -65,7 +66,7 @@ def stage_rows(rows: DataFrame, root: str, table: str, staged: str, replaced: Da
     if files:
         held = spark.read.schema(stored.schema).parquet(*[f"{path}/{name}" for name in files])
         rows = rows.select(stored.columns).unionByName(held.join(replaced, key, "left_anti"))
-    rows.write.parquet(f"{staged}/{table}")
+    rows.write.parquet(f"{staged}/{table}", compression=COMPRESSION)
     return _file_moves(spark, root, table, staged, files)
 
 

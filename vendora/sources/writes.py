@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vendora.scratch import COMPRESSION
+
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Write ``df`` as Parquet to ``path`` and return the number of rows written.
@@ -15,5 +17,5 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     second pass over the data.
     """
     observation = Observation(f"rows-{uuid.uuid4().hex}")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path, compression=COMPRESSION)
     return int(observation.get.get("rows", 0) or 0)
