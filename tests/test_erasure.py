@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Row
 
 from tests.fixture_data import raw_tables
 from vendora.plans import cleaning, erasure, pipeline, warehouse
@@ -63,3 +64,11 @@ def test_an_erasure_that_stopped_is_finished_by_the_next(spark, stored, monkeypa
     # the accounts of the request are gone from bronze by now, so the orders left over come from the note
     erasure.erase_buyers(spark, asking, stored)
     assert spark.read.parquet(f"{stored.silver}/customers").where("customer_unique_id = 'u1'").isEmpty()
+
+
+def test_rows_without_an_erased_key_are_found_without_a_shuffle_of_all(spark):
+    rows = [("c1", "o1"), ("c2", "o2"), (None, "o3"), ("c4", None), (None, None), ("c2", "o2")]
+    stored = spark.createDataFrame(rows, "customer_id string, order_id string")
+    erased = {"customer_id": stored.select("customer_id").where("customer_id = 'c1'"), "order_id": stored.select("order_id").where("order_id = 'o3'")}
+    kept = erasure._without(stored, erased)
+    assert sorted(map(str, kept.collect())) == sorted(str(Row(customer_id=c, order_id=o)) for c, o in rows if c != "c1" and o != "o3")

@@ -16,11 +16,13 @@ import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vendora.folders import entry_names, path_exists, read_note, remove_folder, write_note
 from vendora.frames import literal_rows
+from vendora.operators.likely import mark_likely
 from vendora.plans.pipeline import Locations
-from vendora.scratch import materialize
+from vendora.scratch import COMPRESSION, materialize
 from vendora.sources.switch import finish_moves, staging_folder
 from vendora.sources.writes import write_counted
 
@@ -54,7 +56,7 @@ def _finish(spark: SparkSession, root: str) -> None:
     except ValueError:  # the job stopped while it wrote the note, before it overwrote anything
         copies = []
     for staged, path in copies:
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+        spark.read.parquet(staged).write.mode("overwrite").parquet(path, compression=COMPRESSION)
     if copies:
         write_note(spark, note, "[]")
 
@@ -69,6 +71,20 @@ def keys_of(spark: SparkSession, buyers: DataFrame, bronze: str) -> dict[str, Da
     return dict(zip(KEYS, (buyers, accounts, materialize(orders.distinct(), "erased-orders")), strict=True))
 
 
+def _without(stored: DataFrame, erased: dict[str, DataFrame]) -> DataFrame:
+    """The rows with none of the erased keys.
+
+    Most rows can be told apart by a bitmap of the keys; only the others are shuffled to meet them.
+    """
+    marked = stored.withColumn("_suspect", F.lit(False))
+    for key, values in erased.items():
+        marked = mark_likely(marked, values, [key]).withColumn("_suspect", F.col("_suspect") | F.col("likely")).drop("likely")
+    suspects = marked.where("_suspect")
+    for key, values in erased.items():
+        suspects = suspects.join(values, key, "left_anti")
+    return marked.where("not _suspect").select(stored.columns).unionByName(suspects.select(stored.columns))
+
+
 def erase_buyers(spark: SparkSession, buyers: DataFrame, where: Locations) -> DataFrame:
     """Erase the buyers in ``buyers`` (customer_unique_id) from bronze, silver and the warehouse.
 
@@ -86,11 +102,8 @@ def erase_buyers(spark: SparkSession, buyers: DataFrame, where: Locations) -> Da
     for layer, table, root, path in list(_folders(spark, where)):
         made.append(staging_folder(root))
         stored, staged = spark.read.parquet(path), f"{made[-1]}/{table}"
-        kept = stored
-        for key in KEYS:
-            if key in stored.columns:
-                kept = kept.join(keys[key], key, "left_anti")
-        left = write_counted(kept.select(stored.columns), staged)
+        kept = _without(stored, {key: keys[key] for key in KEYS if key in stored.columns})
+        left = write_counted(kept, staged)
         removed = stored.count() - left
         if removed:
             copies.setdefault(root, []).append((staged, path))
