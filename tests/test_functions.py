@@ -16,6 +16,7 @@ from vendora.functions import (
     timestamp_from_text,
     timestamp_to_date,
 )
+from vendora.functions.text import compact_text, full_text
 
 
 def test_double_from_text(spark):
@@ -94,3 +95,13 @@ def test_time_with_a_final_line_break_is_null(spark):
 def test_an_amount_too_large_does_not_stop_a_total(spark):
     rows = spark.createDataFrame([(1e34,), (2.5,)], "v double")
     assert float(rows.agg(money_total("v")).first()[0]) == 2.5
+
+
+def test_compact_text_is_short_for_hex_ids_and_gives_every_text_back(spark):
+    # ids made up for the test: hex digits, capitals, a 16-byte text, and texts that differ in a last zero byte
+    texts = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcdef", "", "São Paulo", "a" * 15, "a" * 15 + "\0", "é" * 16, None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", compact_text("t").alias("c"))
+    rows = df.select("t", "c", full_text("c").alias("back")).collect()
+    assert [r.back for r in rows] == texts
+    assert len({bytes(r.c) for r in rows if r.c is not None}) == len(texts) - 1
+    assert len(rows[0].c) == 16

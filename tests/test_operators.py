@@ -27,6 +27,8 @@ from vendora.operators import (
     top_k,
 )
 from vendora.operators.dedup import _alone_and_repeated
+from vendora.operators.keys import unseen_keys
+from vendora.operators.likely import with_partner
 
 
 def _first_by_others(rows, key_index):
@@ -207,3 +209,12 @@ def test_stored_rows_are_deduplicated_alike_and_only_repeats_are_shuffled(spark,
     counts = Counter(k for k, _, _ in rows)
     assert Counter(r.k for r in alone.collect()) == {k: 1 for k, n in counts.items() if n == 1}
     assert Counter(r.k for r in repeated.collect()) == {k: n for k, n in counts.items() if n > 1}
+
+
+def test_rows_with_a_partner_and_unseen_keys_equal_plain_joins(spark):
+    rows = spark.createDataFrame([(f"k{i % 50}", i) for i in range(200)], "k string, v int")
+    known = spark.createDataFrame([(f"k{i}",) for i in range(0, 50, 3)] * 2, "k string")
+    plain = lambda how: sorted(map(tuple, rows.join(known, "k", how).collect()))
+    assert sorted(map(tuple, with_partner(rows, known, ["k"]).collect())) == plain("left_semi")
+    unseen = unseen_keys(rows, known, "k")
+    assert sorted(map(tuple, with_partner(rows, unseen, ["k"]).collect())) == plain("left_anti")

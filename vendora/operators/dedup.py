@@ -35,9 +35,13 @@ def first_row_order(columns: Iterable[str]) -> Column:
     return F.struct(*fields)
 
 
+# Bits of the key hashes that are counted: few enough to be short, many enough to seldom meet.
+_HASH_BITS = 40
+
+
 def _alone_and_repeated(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key occurs once for certain, and all others."""
-    hashed = df.withColumn("_hash", F.xxhash64(*[quote_name(k) for k in keys]))
+    hashed = df.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*[quote_name(k) for k in keys]), 64 - _HASH_BITS))
     repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     marked = mark_likely(hashed, repeated, ["_hash"])
     columns = [quote_name(c) for c in df.columns]

@@ -12,9 +12,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from vendora.functions._columns import quote_name
+from vendora.functions.text import compact_text, full_text
 from vendora.scratch import materialize
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the
@@ -53,7 +54,7 @@ def assign_surrogate_keys(
     spark = df.sparkSession
     partitions = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(quote_name(c)).asc_nulls_last() for c in order_by]
-    arranged = df.repartitionByRange(partitions, *order) if ranked else df
+    arranged = _range_partitioned(df, order_by, partitions) if ranked else df
     positioned = materialize(
         arranged.sortWithinPartitions(*order).withColumn("_row_id", F.monotonically_increasing_id()),
         "surrogate-keys",
@@ -71,6 +72,14 @@ def assign_surrogate_keys(
     return positioned.select(key_value.alias(key), *[quote_name(c) for c in df.columns])
 
 
+def _range_partitioned(df: DataFrame, order_by: list[str], partitions: int) -> DataFrame:
+    """``df`` in ranges of ``order_by``; its texts travel in their short form."""
+    texts = [f.name for f in df.schema.fields if f.dataType == StringType()]
+    short = df.withColumns({c: compact_text(c) for c in texts})
+    order = [(full_text(c) if c in texts else F.col(quote_name(c))).asc_nulls_last() for c in order_by]
+    return short.repartitionByRange(partitions, *order).withColumns({c: full_text(c) for c in texts})
+
+
 def max_key(table: DataFrame, key: str) -> int:
     """The table's largest key, 0 when the table is empty."""
     value = table.agg(F.max(key)).first()[0]
@@ -106,6 +115,13 @@ def anti_join_new_rows(batch: DataFrame, target: DataFrame, keys: Iterable[str])
     return batch.join(existing, keys, "left_anti")
 
 
+def unseen_keys(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The text keys of ``batch`` that do not occur in ``target``, stored; only keys are shuffled."""
+    sides = [df.select(compact_text(key).alias(key)) for df in (batch, target)]
+    unseen = sides[0].join(sides[1].distinct(), key, "left_anti")
+    return materialize(unseen.select(full_text(key).alias(key)), "unseen-keys")
+
+
 def align_to_target(df: DataFrame, target: StructType, exclude: Iterable[str] = ()) -> DataFrame:
     """Project ``df`` onto the target schema by column name.
 

@@ -34,3 +34,9 @@ def mark_likely(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> Da
     is_set = F.pmod((byte / F.pow(F.lit(2), bit % 8)).cast("int"), F.lit(2)) == 1
     joined = rows.withColumn("_word", (_place(keys) / WORD_BITS).cast("int")).join(F.broadcast(words), "_word", "left")
     return joined.withColumn("likely", F.coalesce(is_set, F.lit(False))).drop("_word", "_bits")
+
+
+def with_partner(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``partners``; most others are left out before the shuffle."""
+    likely = mark_likely(rows, partners, keys).where("likely").drop("likely")
+    return likely.join(partners.select(*keys), list(keys), "left_semi")

@@ -31,10 +31,10 @@ def customer_rows(customers: DataFrame) -> DataFrame:
     return rows.where(F.col("customer_id").isNotNull())
 
 
-def product_rows(products: DataFrame) -> DataFrame:
-    """Id, English category and weight per silver product, one row per id."""
+def product_rows(products: DataFrame, stored: bool = False) -> DataFrame:
+    """Id, English category and weight per silver product, one row per id; ``stored`` is as in ``dedup_by_key``."""
     rows = products.select("product_id", "product_category_name", "product_weight_g")
-    return dedup_by_key(rows.where(F.col("product_id").isNotNull()), ["product_id"])
+    return dedup_by_key(rows.where(F.col("product_id").isNotNull()), ["product_id"], stored)
 
 
 def seller_rows(sellers: DataFrame) -> DataFrame:
@@ -43,13 +43,16 @@ def seller_rows(sellers: DataFrame) -> DataFrame:
     return rows.where(F.col("seller_id").isNotNull())
 
 
-def dimension_candidates(silver: Mapping[str, DataFrame]) -> LazyTables:
-    """Candidate rows of the four dimensions from the silver tables, each planned when first used."""
+def dimension_candidates(silver: Mapping[str, DataFrame], stored: bool = False) -> LazyTables:
+    """Candidate rows of the four dimensions from the silver tables, each planned when first used.
+
+    ``stored`` says that the silver tables are stored ones, which can be read again.
+    """
     return LazyTables(
         {
             "dim_date": lambda: date_rows(silver["orders"]),
             "dim_customer": lambda: customer_rows(silver["customers"]),
-            "dim_product": lambda: product_rows(silver["products"]),
+            "dim_product": lambda: product_rows(silver["products"], stored),
             "dim_seller": lambda: seller_rows(silver["sellers"]),
         }
     )

@@ -9,11 +9,12 @@ by the difference that the changed orders make, and switch together with the fac
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendora.folders import path_exists
 from vendora.functions.money import SUM_TYPE, round_money
+from vendora.functions.text import compact_text, full_text
 from vendora.operators.keys import max_key
 from vendora.plans import warehouse
 from vendora.plans.schema import DIMENSIONS
@@ -27,17 +28,42 @@ MONTHLY_TOTALS = "monthly_totals"
 COMPARED = ["date_key", "customer_key", "product_key", "seller_key", "price", "freight_value", "review_score"]
 
 
-def _order_digests(fact: DataFrame) -> DataFrame:
-    """One row per order: how many rows it has, a digest of them in any order, and its measures."""
+def _order_digest() -> dict[str, Column]:
+    """Aggregates over an order's rows: how many there are, a digest of them in any order, and the measures."""
     row = F.xxhash64(*COMPARED, F.round("payment_value", 2))
-    return fact.groupBy("order_id").agg(
-        F.struct(
-            F.count(F.lit(1)).alias("fact_rows"),
-            F.sum(row.cast("decimal(38,0)")).alias("digest"),
-            F.max("payment_value").alias("payment_value"),
-            F.max("review_score").alias("review_score"),
-        ).alias("now")
-    )
+    return {
+        "fact_rows": F.count(F.lit(1)),
+        "digest": F.sum(row.cast("decimal(38,0)")),
+        "payment_value": F.max("payment_value"),
+        "review_score": F.max("review_score"),
+    }
+
+
+def _compare_rows(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rebuilt rows of changed orders in ``row``, and each order's outcome in ``outcome`` of one of its rows.
+
+    Both sides have ``order_id`` as ``compact_text``.  The rebuilt rows meet the
+    stored orders where the last join of the fact build left them.
+    """
+    old = stored.groupBy("order_id").agg(F.struct(*[c.alias(n) for n, c in _order_digest().items()]).alias("before"))
+    order = Window.partitionBy("order_id")
+    now = F.struct(*[c.over(order).alias(n) for n, c in _order_digest().items()])
+    place = F.row_number().over(order.orderBy("date_key"))
+    new = rebuilt.select("order_id", F.struct(*[c for c in rebuilt.columns if c != "order_id"]).alias("row"), now.alias("now"), place.alias("place"))
+    same = (F.col("now.fact_rows") == F.col("before.fact_rows")) & (F.col("now.digest") == F.col("before.digest"))
+    change = F.when(F.col("before").isNull(), ADDED).when(F.col("now").isNull() | same, UNCHANGED).otherwise(REPLACED)
+    joined = new.join(old, "order_id", "full").withColumn("change", change)
+    kept = F.when(F.col("change") == UNCHANGED, F.col("before")).otherwise(F.col("now"))
+    outcome = F.struct("change", *[kept[c].alias(c) for c in ("fact_rows", "payment_value", "review_score")])
+    return joined.select(
+        full_text("order_id").alias("order_id"),
+        F.when(F.coalesce("place", F.lit(1)) == 1, outcome).alias("outcome"),
+        F.when(F.col("change") != UNCHANGED, F.col("row")).alias("row"),
+    ).where("outcome is not null or row is not null")
+
+
+def _outcomes(compared: DataFrame) -> DataFrame:
+    return compared.where("outcome is not null").select("order_id", "outcome.*")
 
 
 def compare_orders(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -47,12 +73,8 @@ def compare_orders(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     keys don't matter, repeats do.  An order that only the stored rows have is
     unchanged.
     """
-    old, new = _order_digests(stored).withColumnRenamed("now", "before"), _order_digests(rebuilt)
-    same = (F.col("now.fact_rows") == F.col("before.fact_rows")) & (F.col("now.digest") == F.col("before.digest"))
-    change = F.when(F.col("before").isNull(), ADDED).when(F.col("now").isNull() | same, UNCHANGED).otherwise(REPLACED)
-    kept = F.when(F.col("change") == UNCHANGED, F.col("before")).otherwise(F.col("now"))
-    joined = new.join(old, "order_id", "full").withColumn("change", change).withColumn("kept", kept)
-    return joined.select("order_id", "change", "kept.fact_rows", "kept.payment_value", "kept.review_score")
+    sides = [df.withColumn("order_id", compact_text("order_id")) for df in (stored, rebuilt)]
+    return _outcomes(_compare_rows(*sides))
 
 
 def monthly_totals(fact: DataFrame, dates: DataFrame) -> DataFrame:
@@ -98,13 +120,13 @@ def refresh_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root:
     finish_moves(spark, root)
     gold = warehouse.read_warehouse(spark, root)
     fact, dims = gold["fact_sales"], {name: gold[name] for name in DIMENSIONS}
-    rebuilt = materialize(warehouse.build_keyed_fact(silver, dims), "rebuilt-fact")
-    changes = materialize(compare_orders(fact, rebuilt), "order-changes")
-    changed = changes.where(F.col("change") != UNCHANGED).select("order_id")
-    if changed.isEmpty():
+    stored = fact.withColumn("order_id", compact_text("order_id"))
+    compared = materialize(_compare_rows(stored, warehouse.compact_keyed_fact(silver, dims)), "compared-orders")
+    changes = _outcomes(compared)
+    inserted = compared.where("row is not null").select("order_id", "row.*")
+    if inserted.isEmpty():
         return changes
     replaced = changes.where(F.col("change") == REPLACED).select("order_id")
-    inserted = rebuilt.join(changed, "order_id", "left_semi")
     rows = warehouse.number_fact_rows(inserted, start_after=max_key(fact, "order_item_sk"))
     warehouse.ensure_valid({"fact_sales": rows}, {**dims, "fact_sales": fact})
     staged = staging_folder(root)

@@ -19,8 +19,18 @@ from pyspark.sql import functions as F
 
 from vendora.concurrency import run_together
 from vendora.frames import literal_rows
+from vendora.functions.calendar import timestamp_to_date
+from vendora.functions.text import compact_text, full_text
 from vendora.lazy import LazyTables
-from vendora.operators.keys import align_to_target, anti_join_new_rows, assign_surrogate_keys, max_key, max_keys
+from vendora.operators.keys import (
+    align_to_target,
+    anti_join_new_rows,
+    assign_surrogate_keys,
+    max_key,
+    max_keys,
+    unseen_keys,
+)
+from vendora.operators.likely import mark_likely, with_partner
 from vendora.plans.dimensions import dimension_candidates
 from vendora.plans.facts import build_fact_rows
 from vendora.plans.schema import DIMENSIONS, FACT_KEYS, FACT_SALES, WAREHOUSE_TABLES
@@ -111,20 +121,30 @@ def build_keyed_fact(silver: Mapping[str, DataFrame], dimensions: dict[str, Data
     products and sellers are swapped for their short keys before items meet their
     orders, so that long ids don't travel through every later shuffle.
     """
+    return compact_keyed_fact(silver, dimensions).withColumn("order_id", full_text("order_id"))
+
+
+def compact_keyed_fact(silver: Mapping[str, DataFrame], dimensions: dict[str, DataFrame]) -> DataFrame:
+    """``build_keyed_fact`` with each ``order_id`` as ``compact_text``, partitioned by it."""
     found = {}
 
+    def compact(rows: DataFrame, column: str = "order_id") -> DataFrame:
+        return rows.withColumn(column, compact_text(column))
+
     def swapped(rows: DataFrame, names: list[str]) -> DataFrame:
         for dimension_name, key, natural_key in FACT_KEYS:
             if dimension_name in names:
-                pairs = dimensions[dimension_name].select(natural_key, key)
-                rows = rows.join(pairs, natural_key, "left").drop(natural_key).withColumnRenamed(key, natural_key)
+                pairs = compact(dimensions[dimension_name].select(natural_key, key), natural_key)
+                rows = compact(rows, natural_key).join(pairs, natural_key, "left")
+                rows = rows.drop(natural_key).withColumnRenamed(key, natural_key)
                 found[natural_key] = key
         return rows
 
-    orders = swapped(silver["orders"].select("order_id", "customer_id", "order_purchase_timestamp"), ["dim_customer"])
+    day = timestamp_to_date("order_purchase_timestamp").alias("order_purchase_timestamp")
+    orders = swapped(compact(silver["orders"].select("order_id", "customer_id", day)), ["dim_customer"])
     columns = ["order_id", "product_id", "seller_id", "price", "freight_value"]
-    items = swapped(silver["order_items"].select(*columns), ["dim_product", "dim_seller"])
-    rows = build_fact_rows(orders, items, silver["payments"], silver["reviews"])
+    items = swapped(compact(silver["order_items"].select(*columns)), ["dim_product", "dim_seller"])
+    rows = build_fact_rows(orders, items, compact(silver["payments"]), compact(silver["reviews"]))
     return resolve_surrogate_keys(rows.withColumnsRenamed(found), dimensions)
 
 
@@ -229,8 +249,12 @@ def _repeat_checks(table: str, rows: DataFrame, stored: DataFrame | None, ceilin
         bad = F.when((F.col("_n") > 1) | taken, F.col("_n"))
         checks.append(_as_violations(values.agg(F.sum(bad).alias("_0")), table, [(rule, column)]))
 
+    def short(df: DataFrame, column: str) -> DataFrame:
+        is_text = dict(df.dtypes)[column] == "string"
+        return df.select(compact_text(column).alias(column) if is_text else column)
+
     def values(column: str) -> DataFrame:
-        return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        return short(rows.where(F.col(column).isNotNull()), column).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
 
     key = _surrogate_key(table)
     if key in rows.columns:
@@ -238,7 +262,8 @@ def _repeat_checks(table: str, rows: DataFrame, stored: DataFrame | None, ceilin
     if table in DIMENSIONS:
         natural = DIMENSIONS[table].natural_key
         if stored is not None and ceiling > 0:
-            known = stored.select(natural).distinct().withColumn("_stored", F.lit(True))
+            likely = mark_likely(stored.select(natural), rows.select(natural), [natural]).where("likely")
+            known = short(likely, natural).distinct().withColumn("_stored", F.lit(True))
             count("unique", natural, values(natural).join(known, natural, "left"), F.col("_stored").isNotNull())
         else:
             count("unique", natural, values(natural), F.lit(False))
@@ -341,8 +366,12 @@ def dimension_batch(
     """
     dim = DIMENSIONS[dimension_name]
     start = max_key(loaded, dim.key) if start_after is None else start_after
-    # an empty table goes to every task, so that candidates are not shuffled to meet it
-    new_rows = anti_join_new_rows(candidates, loaded if start else loaded.hint("broadcast"), [dim.natural_key])
+    if start and dict(loaded.dtypes)[dim.natural_key] == "string":
+        # most candidates of a later load are known: their keys alone tell, and only new rows are shuffled
+        new_rows = with_partner(candidates, unseen_keys(candidates, loaded, dim.natural_key), [dim.natural_key])
+    else:
+        # a small or empty table goes to every task, so that candidates are not shuffled to meet it
+        new_rows = anti_join_new_rows(candidates, loaded if start else loaded.hint("broadcast"), [dim.natural_key])
     return key_dimension(new_rows, dimension_name, start_after=start)
 
 
@@ -364,7 +393,7 @@ def load_dimensions(spark: SparkSession, silver: dict[str, DataFrame], root: str
     is appended.  Returns the rows added per dimension.
     """
     loaded = read_warehouse(spark, root)
-    candidates = dimension_candidates(silver)
+    candidates = dimension_candidates(silver, stored=True)
     starts = max_keys({name: (loaded[name], dim.key) for name, dim in DIMENSIONS.items()})
     batches = run_together(
         {
@@ -399,9 +428,8 @@ def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str
     if mode == NEW_ORDERS and last_key:
         # Narrow everything to orders not loaded yet before building: the
         # silver tables hold the whole history, the new orders are few.
-        new = anti_join_new_rows(rows["orders"], fact.select("order_id").distinct(), ["order_id"])
-        new_ids = new.select("order_id")
-        rows = {t: new if t == "orders" else table.join(new_ids, "order_id", "left_semi") for t, table in rows.items()}
+        new_ids = unseen_keys(rows["orders"], fact, "order_id")
+        rows = {t: with_partner(table, new_ids, ["order_id"]) for t, table in rows.items()}
     dims = {name: warehouse[name] for name in DIMENSIONS}
     keyed = number_fact_rows(build_keyed_fact(rows, dims), start_after=last_key)
     ensure_valid({"fact_sales": keyed}, {**dims, "fact_sales": fact})

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendora.folders import entry_names, move, path_exists, read_note, write_note
+from vendora.operators.likely import mark_likely, with_partner
 from vendora.scratch import COMPRESSION
 
 
@@ -60,12 +61,16 @@ def stage_rows(rows: DataFrame, root: str, table: str, staged: str, replaced: Da
     """
     spark, path, (key,) = rows.sparkSession, f"{root.rstrip('/')}/{table}", replaced.columns
     stored = spark.read.parquet(path)
-    holding = stored.select(key, F.col("_metadata.file_name").alias("file")).join(replaced, key, "left_semi")
+    replaced = replaced.select(F.col(key).cast(stored.schema[key].dataType))
+    holding = with_partner(stored.select(key, F.col("_metadata.file_name").alias("file")), replaced, [key])
     # one short row per file, however many keys there are
     files = [row.file for row in holding.select("file").distinct().collect()]
     if files:
         held = spark.read.schema(stored.schema).parquet(*[f"{path}/{name}" for name in files])
-        rows = rows.select(stored.columns).unionByName(held.join(replaced, key, "left_anti"))
+        marked = mark_likely(held, replaced, [key])
+        apart, likely = marked.where("not likely").drop("likely"), marked.where("likely").drop("likely")
+        kept = apart.unionByName(likely.join(replaced, key, "left_anti"))
+        rows = rows.select(stored.columns).unionByName(kept)
     rows.write.parquet(f"{staged}/{table}", compression=COMPRESSION)
     return _file_moves(spark, root, table, staged, files)
 
