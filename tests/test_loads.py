@@ -39,6 +39,15 @@ def test_second_load_changes_nothing(spark, silver, workdir):
     assert _contents(spark, workdir) == first
 
 
+def test_a_load_without_new_items_builds_no_fact_rows(spark, silver, workdir, monkeypatch):
+    warehouse.create_star_schema(spark, workdir)
+    warehouse.load_dimensions(spark, silver, workdir)
+    assert warehouse.load_fact_sales(spark, silver, workdir) == 5
+    # An order without items is in no fact, so it counts as new at every load.
+    monkeypatch.delattr(warehouse, "build_keyed_fact")
+    assert warehouse.load_fact_sales(spark, silver, workdir) == 0
+
+
 def test_append_mode_adds_the_whole_fact_again(spark, silver, workdir):
     warehouse.create_star_schema(spark, workdir)
     warehouse.load_dimensions(spark, silver, workdir)

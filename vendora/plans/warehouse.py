@@ -415,9 +415,10 @@ def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str
     In ``new_orders`` mode (the default) rows of orders already in the fact
     are skipped, so a rerun adds nothing; the skipped orders are removed at
     order level before the fact is built, so the build's joins and
-    aggregations cover only new orders.  In ``append`` mode every run adds
-    the whole fact again.  Identical rows (two units of a product) are never
-    merged.  Dimensions must be loaded first.  Returns the rows appended.
+    aggregations cover only new orders; if these have no items, nothing is
+    built or written.  In ``append`` mode every run adds the whole fact
+    again.  Identical rows (two units of a product) are never merged.
+    Dimensions must be loaded first.  Returns the rows appended.
     """
     if mode not in (NEW_ORDERS, APPEND_ALL):
         raise ValueError(f"unknown fact load mode {mode!r}")
@@ -430,6 +431,8 @@ def load_fact_sales(spark: SparkSession, silver: dict[str, DataFrame], root: str
         # silver tables hold the whole history, the new orders are few.
         new_ids = unseen_keys(rows["orders"], fact, "order_id")
         rows = {t: with_partner(table, new_ids, ["order_id"]) for t, table in rows.items()}
+        if rows["order_items"].isEmpty():
+            return 0
     dims = {name: warehouse[name] for name in DIMENSIONS}
     keyed = number_fact_rows(build_keyed_fact(rows, dims), start_after=last_key)
     ensure_valid({"fact_sales": keyed}, {**dims, "fact_sales": fact})
